@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark `df` for broadcast only when it provably holds at most `max_rows` rows.
+
+    The check is a bounded count (`limit(max_rows + 1)`), so it reads at most
+    `max_rows + 1` rows however large the table is.  Above the bound the
+    DataFrame is returned unchanged and Spark chooses the join from its
+    statistics and, with adaptive execution, from the real shuffle sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
