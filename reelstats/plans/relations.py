@@ -128,13 +128,20 @@ def ratings_genres(t: RatingTables) -> DataFrame:
     )
 
 
+# The finest rater segment; every segment used by the analyses is a subset.
+SEGMENT_KEYS = ["occupation", "gender", "age"]
+
+
 def segment_stats(t: RatingTables, keys: Sequence[str]) -> DataFrame:
     """Rating statistics per rater segment `keys` and movie, supported movies only.
 
     `keys` are columns of `users_named` (gender, age, occupation).  Ratings
     of users missing from `users_named` drop out in the join, as in
     `ratings_users`; the support count itself is taken over all raw rows.
+    When `t.segments` holds the finest statistics, they are summed instead.
     """
+    if t.segments is not None:
+        return merge_stats(t.segments, [*keys, "movie_id"])
     raters = users_named(t).select("user_id", *keys)
     rated = t.ratings.select("user_id", "movie_id", "rating").join(raters, "user_id")
     return keep_supported(rating_stats(rated, [*keys, "movie_id"]), supported_movies(t), "movie_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import os
 from dataclasses import dataclass
@@ -72,12 +73,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatingTables:
-    """The four inputs every analysis reads."""
+    """The four inputs every analysis reads.
+
+    `segments`, when set, is a stored table of rating statistics per
+    (occupation, gender, age, movie_id) for supported movies (see
+    `plans.relations.segment_stats`).  Jobs that publish many results set it
+    once so every ranking and share is derived from it instead of joining
+    and shuffling the ratings again.
+    """
 
     ratings: DataFrame
     users: DataFrame
     movies: DataFrame
     occupations: DataFrame
+    segments: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RatingTables":
@@ -88,6 +97,9 @@ class RatingTables:
             occupations=read_table(spark, data_dir, "occupations"),
         )
 
+    def with_segments(self, segments: DataFrame) -> "RatingTables":
+        return dataclasses.replace(self, segments=segments)
+
     @property
     def spark(self) -> SparkSession:
         return self.ratings.sparkSession
