@@ -83,6 +83,7 @@ def student_favourites_top5(t: RatingTables, k: int = 5) -> DataFrame:
     ).limit(k)
 
 
+@reads_tables
 def age_contrast_by_title_top5(t: RatingTables, k: int = 5) -> DataFrame:
     """`age_contrast_top5` with movies identified by title and year."""
     return age_contrast(t, by_title=True).orderBy(

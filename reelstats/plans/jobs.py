@@ -48,7 +48,9 @@ def with_shared_segments(t: RatingTables) -> RatingTables:
 def published_lines(spark: SparkSession, out_dir: str, results: Iterable[str]) -> DataFrame:
     """`result, line` for every line published under `out_dir`."""
     frames = [
-        spark.read.option("lineSep", "\n").text(f"{out_dir}/{name}").select(F.lit(name).alias("result"), "line")
+        spark.read.option("lineSep", "\n")
+        .text(f"{out_dir}/{name}")
+        .select(F.lit(name).alias("result"), F.col("value").alias("line"))
         for name in results
     ]
     combined = frames[0]
@@ -134,7 +136,7 @@ def export_catalogue_tsv(t: RatingTables, out_dir: str) -> DataFrame:
     Fails without writing when the folder exists.  Returns the published lines.
     """
     catalogue_lines(t).write.mode("errorifexists").text(out_dir)
-    return t.spark.read.option("lineSep", "\n").text(out_dir)
+    return t.spark.read.option("lineSep", "\n").text(out_dir).select(F.col("value").alias("line"))
 
 
 def reload_published_result(t: RatingTables, out_dir: str) -> DataFrame:

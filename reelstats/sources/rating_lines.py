@@ -14,9 +14,12 @@ shuffle however many files are delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.tables import read_table
+from reelstats.workspace import new_output_dir
+
 BYTE_ORDER_MARK = "\ufeff"
 FIELDS = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "int"), ("rated_at", "bigint")]
 
@@ -114,6 +117,16 @@ def ingest_rating_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     return lines.sparkSession.read.parquet(f"{out_dir}/accepted")
 
 
+def run_parse_rating_lines_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the `rating_lines` table in `data_dir` leniently."""
+    return parse_lenient(read_table(spark, data_dir, "rating_lines"))
+
+
+def run_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the `rating_lines` table in `data_dir` into a fresh shared folder."""
+    return ingest_rating_lines(read_table(spark, data_dir, "rating_lines"), new_output_dir(spark, "ingest"))
+
+
 PARSE_RATING_LINES_LENIENT_SQL = r"""
 WITH c AS (
     SELECT file_name, line_no,
