@@ -109,7 +109,8 @@ def publish_all_results(t: RatingTables, out_dir: str) -> DataFrame:
     Counts go to `<out_dir>/counts`, vote shares to `<out_dir>/shares`, the
     rating analyses to `<out_dir>/analyses` and the pooled age contrast to
     `<out_dir>/contrast`.  All rating results share one stored table of
-    segment statistics.  Returns `result, lines` per published folder.
+    segment statistics.  Returns `result, lines` per published folder, zero
+    for a result with no rows.
     """
     base = with_shared_segments(t)
     catalogue_counts_job(base, f"{out_dir}/counts")
@@ -122,7 +123,9 @@ def publish_all_results(t: RatingTables, out_dir: str) -> DataFrame:
         + [f"analyses/{n}" for n in RATING_ANALYSES]
         + ["contrast/age_contrast_by_title_top5"]
     )
-    return published_lines(t.spark, out_dir, folders).groupBy("result").agg(F.count(F.lit(1)).alias("lines"))
+    lines = published_lines(t.spark, out_dir, folders).groupBy("result").agg(F.count(F.lit(1)).alias("lines"))
+    names = t.spark.createDataFrame([(f,) for f in folders], "result string")
+    return names.join(lines, "result", "left").select("result", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
 def catalogue_lines(t: RatingTables) -> DataFrame:
