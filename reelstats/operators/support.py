@@ -26,7 +26,11 @@ def supported_keys(df: DataFrame, key: str, counted: str, min_count: int = 5) ->
 def keep_supported(df: DataFrame, supported: DataFrame, key: str) -> DataFrame:
     """Rows of `df` whose `key` is among `supported` (from `supported_keys`).
 
-    A null-safe left semi join: nulls match the null group, rows are never
-    duplicated, and no column is added.
+    A null-safe inner join with unique keys: nulls match the null group and
+    rows are never duplicated.  An inner join rather than a left semi join
+    keeps the filter where it is written: Catalyst moves semi joins below
+    aggregates, which would undo filtering pre-aggregated statistics and
+    shuffle the raw rows on the (skewed) key instead.
     """
-    return df.join(supported, df[key].eqNullSafe(supported[SUPPORT_KEY]), "left_semi")
+    joined = df.join(supported, df[key].eqNullSafe(supported[SUPPORT_KEY]), "inner")
+    return joined.drop(SUPPORT_KEY)

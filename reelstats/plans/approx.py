@@ -49,11 +49,12 @@ def approx_most_rated_movies(t: RatingTables, share: float = HEAVY_SHARE) -> Dat
     """Movies holding at least `share` of all rating rows, with their row counts.
 
     The per-movie counts are exact: partial aggregation keeps one counter per
-    movie and task, which is smaller than any sketch accurate enough here,
-    and the threshold is a scalar subquery over the same counts.
+    movie and task, which is smaller than any sketch accurate enough here.
+    The threshold comes from a row count of the table, which Spark answers
+    from the parquet footers.
     """
     per_movie = count_by(t.ratings, ["movie_id"], name="votes")
-    total = per_movie.agg(F.sum("votes")).scalar()
+    total = t.ratings.agg(F.count(F.lit(1))).scalar()
     return per_movie.where(F.col("movie_id").isNotNull() & (F.col("votes") >= F.lit(share) * total)).select(
         "movie_id", F.col("votes").cast("double").alias("votes_estimate")
     )

@@ -21,6 +21,7 @@ from reelstats.plans.relations import (
     segment_stats,
     titled_stats,
 )
+from reelstats.plans.shares import segment_total
 from reelstats.tables import RatingTables, reads_tables
 
 
@@ -30,7 +31,7 @@ def occupation_profile_report(t: RatingTables) -> DataFrame:
     users = count_by(t.users, ["occupation_id"], name="users")
     stats = segment_stats(t, ["occupation"])
     votes = stats.groupBy("occupation").agg(F.sum("n").alias("votes"))
-    total = stats.agg(F.sum("n")).scalar()
+    votes = votes.withColumn("vote_proportion", float_ratio("votes", segment_total("votes")))
     genres = supported_mean(genre_stats(stats, t, ["occupation", "genre"]), MIN_GROUP_SUPPORT)
     best = top_k_per_group(genres, ["occupation"], [desc_last("avg_rating"), asc_first("genre")], 1).select(
         "occupation", F.col("genre").alias("top_genre"), F.col("avg_rating").alias("top_genre_rating")
@@ -45,7 +46,7 @@ def occupation_profile_report(t: RatingTables) -> DataFrame:
         "occupation",
         F.coalesce("users", F.lit(0)).alias("users"),
         F.coalesce("votes", F.lit(0)).alias("votes"),
-        F.coalesce(float_ratio("votes", total), F.lit(0.0).cast("float")).alias("vote_proportion"),
+        F.coalesce("vote_proportion", F.lit(0.0).cast("float")).alias("vote_proportion"),
         "top_genre",
         "top_genre_rating",
     )
@@ -56,22 +57,26 @@ def age_profile_report(t: RatingTables) -> DataFrame:
     """Per age code in users: users, supported votes, share, mean rating and best movie."""
     users = count_by(t.users, ["age"], name="users")
     stats = segment_stats(t, ["age"])
-    per_age = merge_stats(stats, ["age"]).select("age", F.col("n").alias("votes"), mean_rating().alias("avg_rating"))
-    total = stats.agg(F.sum("n")).scalar()
+    per_age = merge_stats(stats, ["age"]).select(
+        "age",
+        F.col("n").alias("votes"),
+        float_ratio("n", segment_total("n")).alias("vote_proportion"),
+        mean_rating().alias("avg_rating"),
+    )
     means = titled_stats(supported_mean(stats.where(F.col("age").isNotNull()), MIN_GROUP_SUPPORT), t)
     best = top_k_per_group(means, ["age"], [desc_last("avg_rating"), asc_first("title"), asc_first("year")], 1).select(
         "age", F.col("title").alias("top_title"), F.col("year").alias("top_year"), F.col("avg_rating").alias("top_rating")
     )
     # Null ages are a row of their own, so these joins match null to null.
     profile = users.join(per_age, users["age"].eqNullSafe(per_age["age"]), "left").select(
-        users["age"], "users", "votes", "avg_rating"
+        users["age"], "users", "votes", "vote_proportion", "avg_rating"
     )
     profile = profile.join(best, "age", "left")
     return profile.select(
         "age",
         "users",
         F.coalesce("votes", F.lit(0)).alias("votes"),
-        F.coalesce(float_ratio("votes", total), F.lit(0.0).cast("float")).alias("vote_proportion"),
+        F.coalesce("vote_proportion", F.lit(0.0).cast("float")).alias("vote_proportion"),
         "avg_rating",
         "top_title",
         "top_year",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.labels import age_label, concat_label, format_percent, gender_label, to_percent
 from reelstats.operators.stats import count_by
 from reelstats.plans.relations import RELATIONS_SQL, explode_genres, parse_movies
-from reelstats.plans.shares import movie_votes, segment_votes
+from reelstats.plans.shares import movie_votes, segment_total, segment_votes
 from reelstats.tables import RatingTables, reads_tables
 
 # Year and genre cells need this many movies to be charted.
@@ -18,7 +18,7 @@ POPULAR_MIN_VOTES = 1500
 
 
 def _with_percent(counts: DataFrame, measure: str) -> DataFrame:
-    total = counts.agg(F.sum(measure)).scalar()
+    total = segment_total(measure)
     return counts.withColumn("percentage", to_percent(measure, total)).withColumn(
         "pct_label", format_percent("percentage")
     )

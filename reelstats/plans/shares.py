@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.labels import float_ratio
@@ -18,14 +18,20 @@ def segment_votes(t: RatingTables, keys: Sequence[str]) -> DataFrame:
     return segment_stats(t, keys).groupBy(*keys).agg(F.sum("n").alias("votes"))
 
 
-def with_total_share(votes: DataFrame, name: str = "vote_proportion") -> DataFrame:
-    """Add each row's share of all `votes` as a 32-bit float.
+def segment_total(measure: str, *sets: str):
+    """Sum of `measure` over a grouped segment table (per grouping set if given).
 
-    The total is a scalar subquery over the (small) grouped table, so no row
-    is duplicated and no cross join is planned.
+    Segment tables hold one row per combination of demographic values, a
+    number bounded by the code domains and not by the data, so the window
+    runs over a few hundred rows; the grouped table is not computed twice,
+    as it would be for a scalar subquery.
     """
-    total = votes.agg(F.sum("votes")).scalar()
-    return votes.withColumn(name, float_ratio("votes", total))
+    return F.sum(measure).over(Window.partitionBy(*sets))
+
+
+def with_total_share(votes: DataFrame, name: str = "vote_proportion") -> DataFrame:
+    """Add each segment's share of all `votes` as a 32-bit float."""
+    return votes.withColumn(name, float_ratio("votes", segment_total("votes")))
 
 
 def vote_share(t: RatingTables, keys: Sequence[str]) -> DataFrame:
@@ -120,7 +126,8 @@ def vote_shares(t: RatingTables) -> DataFrame:
         .when(F.col("_set") == 0b100, "gender_age")
         .otherwise("occupation_gender")
     )
-    total = stats.agg(F.sum("n")).scalar()
+    # Every grouping set splits all votes, so each set's sum is the total.
+    total = segment_total("votes", "_set")
     shares = grouped.select(
         result.alias("result"),
         "occupation",

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.labels import float_ratio
 from reelstats.operators.ranking import asc_first, desc_last, top_k_per_group
 from reelstats.operators.stats import mean_rating, supported_mean
 from reelstats.plans.quality import RATING_COLUMNS, latest_ratings, merge_latest
 from reelstats.plans.relations import MIN_GROUP_SUPPORT, MIN_MOVIE_SUPPORT, parse_movies, users_named
+from reelstats.plans.shares import with_total_share
 from reelstats.streaming.publish import all_batches, current_snapshot, run_until_caught_up, write_version
 from reelstats.tables import RatingTables
 
@@ -91,8 +91,7 @@ def vote_shares_stream(stream: DataFrame, t: RatingTables, out_dir: str, checkpo
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         votes = _supported_state(batch).groupBy(*keys).agg(F.sum("n").alias("votes"))
-        total = votes.agg(F.sum("votes")).scalar()
-        write_version(votes.withColumn("vote_proportion", float_ratio("votes", total)), out_dir, batch_id)
+        write_version(with_total_share(votes), out_dir, batch_id)
         batch.unpersist()
 
     run_until_caught_up(state, publish, checkpoint_dir, "complete")
