@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.titles import extract_year, genres_or_null_genre, split_genres, strip_year
@@ -30,6 +30,9 @@ MIN_MOVIE_SUPPORT = 5
 MIN_GROUP_SUPPORT = 5
 # Lookups at most this long are broadcast to every task.
 LOOKUP_BROADCAST_ROWS = 100_000
+# Rater tables (id and a few demographic columns) at most this long are
+# broadcast to the ratings; longer ones are left to Spark's join planning.
+RATER_BROADCAST_ROWS = 500_000
 
 
 @reads_tables
@@ -135,16 +138,26 @@ SEGMENT_KEYS = ["occupation", "gender", "age"]
 def segment_stats(t: RatingTables, keys: Sequence[str]) -> DataFrame:
     """Rating statistics per rater segment `keys` and movie, supported movies only.
 
-    `keys` are columns of `users_named` (gender, age, occupation).  Ratings
-    of users missing from `users_named` drop out in the join, as in
-    `ratings_users`; the support count itself is taken over all raw rows.
+    `keys` are columns of `users_named` (gender, age, occupation).  One pass
+    over the ratings serves both thresholds: rated rows are left-joined to
+    the raters, so rows of unknown raters stay (in one unmatched group per
+    movie) and count towards the movie's support, which is then a window
+    sum per movie over the aggregated rows, never over raw ratings.  Only
+    matched groups of supported movies are returned, as in `ratings_users`.
     When `t.segments` holds the finest statistics, they are summed instead.
     """
     if t.segments is not None:
         return merge_stats(t.segments, [*keys, "movie_id"])
-    raters = users_named(t).select("user_id", *keys)
-    rated = t.ratings.select("user_id", "movie_id", "rating").join(raters, "user_id")
-    return keep_supported(rating_stats(rated, [*keys, "movie_id"]), supported_movies(t), "movie_id")
+    raters = users_named(t).select("user_id", *keys, F.lit(True).alias("_matched"))
+    raters = broadcast_if_small(raters, RATER_BROADCAST_ROWS)
+    rated = t.ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
+    stats = rating_stats(rated.join(raters, "user_id", "left"), [*keys, "movie_id", "_matched"])
+    support = F.sum("n").over(Window.partitionBy("movie_id"))
+    return (
+        stats.withColumn("_support", support)
+        .where((F.col("_support") >= MIN_MOVIE_SUPPORT) & F.col("_matched"))
+        .drop("_support", "_matched")
+    )
 
 
 def titled_stats(stats: DataFrame, t: RatingTables) -> DataFrame:
