@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans import (
+    activity,
     approx,
     contrasts,
     counts,
@@ -88,6 +89,10 @@ _TABLE_QUERIES = [
     profiles.occupation_profile_report,
     profiles.age_profile_report,
     profiles.movie_audience_summary,
+    activity.genre_year_trend,
+    activity.rating_histogram_by_segment,
+    activity.user_activity_profile,
+    activity.late_arrival_report,
 ]
 
 _JOBS = [

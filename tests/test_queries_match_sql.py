@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from reelstats.plans import contrasts, counts, profiles, quality, rankings, relations, reports, shares
+from reelstats.plans import activity, contrasts, counts, profiles, quality, rankings, relations, reports, shares
 from reelstats.sources import rating_lines
 from reelstats.tables import RatingTables, read_table
 from tests.compare import assert_same_rows, duck
@@ -103,6 +103,10 @@ CASES = {
     "occupation_profile_report": (profiles.occupation_profile_report, profiles.OCCUPATION_PROFILE_REPORT_SQL),
     "age_profile_report": (profiles.age_profile_report, profiles.AGE_PROFILE_REPORT_SQL),
     "movie_audience_summary": (profiles.movie_audience_summary, profiles.MOVIE_AUDIENCE_SUMMARY_SQL),
+    "genre_year_trend": (activity.genre_year_trend, activity.GENRE_YEAR_TREND_SQL),
+    "rating_histogram_by_segment": (activity.rating_histogram_by_segment, activity.RATING_HISTOGRAM_BY_SEGMENT_SQL),
+    "user_activity_profile": (activity.user_activity_profile, activity.USER_ACTIVITY_PROFILE_SQL),
+    "late_arrival_report": (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
