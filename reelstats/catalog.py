@@ -93,6 +93,8 @@ _TABLE_QUERIES = [
     activity.rating_histogram_by_segment,
     activity.user_activity_profile,
     activity.late_arrival_report,
+    activity.rerating_report,
+    activity.most_divisive_movies,
 ]
 
 _JOBS = [

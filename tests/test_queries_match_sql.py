@@ -107,6 +107,8 @@ CASES = {
     "rating_histogram_by_segment": (activity.rating_histogram_by_segment, activity.RATING_HISTOGRAM_BY_SEGMENT_SQL),
     "user_activity_profile": (activity.user_activity_profile, activity.USER_ACTIVITY_PROFILE_SQL),
     "late_arrival_report": (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
+    "rerating_report": (activity.rerating_report, activity.RERATING_REPORT_SQL),
+    "most_divisive_movies": (activity.most_divisive_movies, activity.MOST_DIVISIVE_MOVIES_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
