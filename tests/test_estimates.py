@@ -67,3 +67,10 @@ def test_model_beats_the_global_mean_on_later_ratings(tables):
     mean_rmse = scored.agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0]
     assert model_rmse < mean_rmse
     assert scored.where((F.col("prediction") < 1) | (F.col("prediction") > 5)).count() == 0
+
+
+def test_factor_model_refuses_ids_beyond_32_bits(spark):
+    rated = spark.createDataFrame([(1, 2**31, 4, 1_000)], "user_id long, movie_id long, rating int, rated_at long")
+    with pytest.raises(ValueError, match="movie_id"):
+        prediction.check_int_ids(rated, "user_id", "movie_id")
+    prediction.check_int_ids(rated.where("movie_id < 0"), "user_id", "movie_id")
