@@ -10,6 +10,7 @@ and lineage stays short if executors are lost.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from reelstats.sources.tsv import reload_result, tsv_lines, write_tsv
 from reelstats.tables import RatingTables
 from reelstats.workspace import new_output_dir
 
+# Results a job writes at the same time.  Each is a small aggregate read from
+# stored inputs, so running a few Spark jobs side by side keeps executors busy
+# that one small job at a time would leave idle.
+PARALLEL_WRITES = 4
+
 # The thirteen rating analyses and the folder each is published to.
 RATING_ANALYSES = {
     "top10_movies_by_occupation": rankings.top10_movies_by_occupation,
@@ -45,6 +51,19 @@ def with_shared_segments(t: RatingTables) -> RatingTables:
     return t.with_segments(segment_stats(t, SEGMENT_KEYS).checkpoint())
 
 
+def write_all(results: Iterable[tuple[DataFrame, str]], parallel: int = PARALLEL_WRITES) -> None:
+    """Write each `(DataFrame, folder)` as TSV, up to `parallel` Spark jobs at a time.
+
+    The writes are independent (distinct folders, stored inputs), and Spark
+    schedules jobs submitted from several threads side by side.  The first
+    failure is raised after the other writes finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_tsv, df, path) for df, path in results]
+    for future in futures:
+        future.result()
+
+
 def published_lines(spark: SparkSession, out_dir: str, results: Iterable[str]) -> DataFrame:
     """`result, line` for every line published under `out_dir`."""
     frames = [
@@ -65,10 +84,12 @@ def catalogue_counts_job(t: RatingTables, out_dir: str) -> DataFrame:
     Returns the stored combined table `result, key_1, key_2, count`.
     """
     table = counts.catalogue_counts(t).checkpoint()
+    results = []
     for name, keys in counts.CATALOGUE_RESULTS.items():
         cols = ["key_1", "key_2"][: len(keys)]
         result = table.where(F.col("result") == name).select(*[F.col(c).alias(k) for c, k in zip(cols, keys)], "count")
-        write_tsv(result.orderBy(F.desc("count")), f"{out_dir}/{name}")
+        results.append((result.orderBy(F.desc("count")), f"{out_dir}/{name}"))
+    write_all(results)
     return table
 
 
@@ -78,10 +99,13 @@ def vote_share_job(t: RatingTables, out_dir: str) -> DataFrame:
     Returns the stored combined table in `shares.VOTE_SHARE_COLUMNS` order.
     """
     table = shares.vote_shares(with_shared_segments(t)).select(*shares.VOTE_SHARE_COLUMNS).checkpoint()
-    for name, keys in shares.SHARE_RESULTS.items():
-        write_tsv(table.where(F.col("result") == name).select(*keys, "vote_proportion"), f"{out_dir}/{name}")
+    results = [
+        (table.where(F.col("result") == name).select(*keys, "vote_proportion"), f"{out_dir}/{name}")
+        for name, keys in shares.SHARE_RESULTS.items()
+    ]
     movies = table.where(F.col("result") == "movie_votes").select("title", "year", "votes")
-    write_tsv(movies.orderBy(F.desc("votes")), f"{out_dir}/movie_votes")
+    results.append((movies.orderBy(F.desc("votes")), f"{out_dir}/movie_votes"))
+    write_all(results)
     return table
 
 
@@ -98,8 +122,7 @@ def age_contrast_title_job(t: RatingTables, out_dir: str) -> DataFrame:
 def rating_analyses_job(t: RatingTables, out_dir: str) -> DataFrame:
     """Publish the thirteen rankings and contrasts; returns `result, line` as published."""
     base = with_shared_segments(t)
-    for name, query in RATING_ANALYSES.items():
-        write_tsv(query(base), f"{out_dir}/{name}")
+    write_all((query(base), f"{out_dir}/{name}") for name, query in RATING_ANALYSES.items())
     return published_lines(t.spark, out_dir, RATING_ANALYSES)
 
 
