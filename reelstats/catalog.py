@@ -67,6 +67,7 @@ _TABLE_QUERIES = [
     contrasts.young_favourites_top5,
     contrasts.student_favourites_top5,
     contrasts.age_contrast_by_title_top5,
+    contrasts.genre_gender_contrast_top5,
     reports.report_year_genre,
     reports.report_movies_timeline,
     reports.report_users_age,

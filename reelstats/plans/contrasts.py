@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.contrast import cohort_contrast
 from reelstats.operators.ranking import asc_first
-from reelstats.plans.relations import MIN_GROUP_SUPPORT, RELATIONS_SQL, segment_stats, titled_stats
+from reelstats.plans.relations import MIN_GROUP_SUPPORT, RELATIONS_SQL, genre_stats, segment_stats, titled_stats
 from reelstats.tables import RatingTables, reads_tables
 
 # The young cohort: age codes up to 18 (under 18, and 18-24).
 YOUNG_MAX_AGE = 18
 STUDENTS = "college/grad student"
 ACADEMICS = "academic/educator"
+# Gender codes as stored; other spellings belong to neither cohort.
+FEMALE, MALE = "F", "M"
 
 
 def age_contrast(t: RatingTables, by_title: bool = False) -> DataFrame:
@@ -91,6 +93,27 @@ def age_contrast_by_title_top5(t: RatingTables, k: int = 5) -> DataFrame:
     ).limit(k)
 
 
+@reads_tables
+def genre_gender_contrast_top5(t: RatingTables, k: int = 5) -> DataFrame:
+    """The genres women rate furthest above men, the widest gap first.
+
+    Over supported ratings, each counting once per genre piece of its movie.
+    Both cohorts need five rows in the genre and women's mean must be
+    strictly higher.  Columns: `genre, female_rating, male_rating,
+    rating_gap`; ties go to the genre name, a null genre first.  The genre
+    spread acts on per-(gender, movie) statistics, never on rating rows.
+    """
+    stats = genre_stats(segment_stats(t, ["gender"]), t, ["genre", "gender"])
+    contrast = cohort_contrast(
+        stats, ["genre"], F.col("gender") == FEMALE, F.col("gender") == MALE, "female_rating", "male_rating",
+        MIN_GROUP_SUPPORT,
+    )
+    gap = (F.col("female_rating") - F.col("male_rating")).alias("rating_gap")
+    return contrast.select("genre", "female_rating", "male_rating", gap).orderBy(
+        F.desc("rating_gap"), asc_first("genre")
+    ).limit(k)
+
+
 # DuckDB texts: two filtered aggregates joined, as in a plain SQL report.
 _MEAN = "sum(rating)::DOUBLE / count(rating)"
 
@@ -149,3 +172,11 @@ WHERE o.m < y.m
 ORDER BY rating_above_18 ASC, rating_below_18 DESC, title ASC NULLS FIRST, year ASC NULLS FIRST
 LIMIT 5
 """
+
+GENRE_GENDER_CONTRAST_TOP5_SQL = RELATIONS_SQL + f"""
+, f AS (SELECT genre, {_MEAN} AS m FROM ratings_genres WHERE gender = 'F' GROUP BY genre HAVING count(*) >= 5),
+m AS (SELECT genre, {_MEAN} AS m FROM ratings_genres WHERE gender = 'M' GROUP BY genre HAVING count(*) >= 5)
+SELECT f.genre, f.m AS female_rating, m.m AS male_rating, f.m - m.m AS rating_gap
+FROM f JOIN m ON f.genre IS NOT DISTINCT FROM m.genre WHERE m.m < f.m
+ORDER BY rating_gap DESC, f.genre ASC NULLS FIRST LIMIT 5
+"""

@@ -247,3 +247,16 @@ def test_count_invariants_hold_on_the_tables(spark, data_root):
     share_sum = shares.vote_share_occupation(t).agg(F.sum("vote_proportion")).first()[0]
     assert abs(share_sum - 1.0) < 1e-5
     assert rankings.best_gender_per_movie(t).where(F.col("diff") < 0).count() == 0
+
+
+def test_genre_gender_contrast_needs_both_cohorts_and_a_strict_gap(spark):
+    # Drama: women 5, men 3 (gap 2). Comedy: equal means, left out.
+    # Horror: only four men, too few. Lower-case "f" is neither cohort.
+    women, men = range(1, 6), range(6, 11)
+    ratings = [(u, 10, 5) for u in women] + [(u, 10, 3) for u in men]
+    ratings += [(u, 20, 4) for u in [*women, *men]]
+    ratings += [(u, 30, 5) for u in women] + [(u, 30, 1) for u in range(6, 10)] + [(11, 30, 1)]
+    users = [user(u, gender="F") for u in women] + [user(u, gender="M") for u in men] + [user(11, gender="f")]
+    movies = [(10, "D (1990)", "Drama"), (20, "C (1990)", "Comedy"), (30, "H (1990)", "Horror")]
+    t = make_tables(spark, ratings, users, movies)
+    assert collect(contrasts.genre_gender_contrast_top5(t)) == [("Drama", 5.0, 3.0, 2.0)]

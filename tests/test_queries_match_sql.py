@@ -79,6 +79,7 @@ CASES = {
     ),
     "student_favourites_top5": (contrasts.student_favourites_top5, contrasts.STUDENT_FAVOURITES_TOP5_SQL),
     "age_contrast_by_title_top5": (contrasts.age_contrast_by_title_top5, contrasts.AGE_CONTRAST_BY_TITLE_TOP5_SQL),
+    "genre_gender_contrast_top5": (contrasts.genre_gender_contrast_top5, contrasts.GENRE_GENDER_CONTRAST_TOP5_SQL),
     "report_year_genre": (reports.report_year_genre, reports.REPORT_YEAR_GENRE_SQL),
     "report_movies_timeline": (reports.report_movies_timeline, reports.REPORT_MOVIES_TIMELINE_SQL),
     "report_users_age": (reports.report_users_age, reports.REPORT_USERS_AGE_SQL),
