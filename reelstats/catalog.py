@@ -96,6 +96,7 @@ _TABLE_QUERIES = [
     activity.late_arrival_report,
     activity.rerating_report,
     activity.most_divisive_movies,
+    activity.rating_hour_profile,
 ]
 
 _JOBS = [

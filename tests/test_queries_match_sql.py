@@ -110,6 +110,7 @@ CASES = {
     "late_arrival_report": (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
     "rerating_report": (activity.rerating_report, activity.RERATING_REPORT_SQL),
     "most_divisive_movies": (activity.most_divisive_movies, activity.MOST_DIVISIVE_MOVIES_SQL),
+    "rating_hour_profile": (activity.rating_hour_profile, activity.RATING_HOUR_PROFILE_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
