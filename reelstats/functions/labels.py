@@ -16,6 +16,9 @@ AGE_LABELS = {
     56: "56+",
 }
 
+# A US postal code as typed: five digits, optionally a dash and four more (ZIP+4).
+US_ZIP_PATTERN = r"\A[0-9]{5}(-[0-9]{4})?\z"
+
 # Gender codes and their labels; any other text has no label.
 GENDER_LABELS = {"F": "Female", "M": "Male"}
 
@@ -65,3 +68,17 @@ def format_percent(percentage: Column | str) -> Column:
     """Percentage rounded half up to one decimal and printed as `6.3%`."""
     rounded = F.floor(_col(percentage) * 10 + 0.5) / 10
     return F.format_string("%.1f%%", rounded)
+
+
+def postal_region(zip_code: Column | str) -> Column:
+    """The leading digit of a US postal code (its national area, `0` to `9`).
+
+    ZIP+4 codes count by the same digit.  A null or blank code is `unknown`;
+    any other text (letter-and-digit codes, stray characters) is `other`.
+    """
+    col = _col(zip_code)
+    return (
+        F.when(col.isNull() | (F.trim(col) == ""), F.lit("unknown"))
+        .when(col.rlike(US_ZIP_PATTERN), F.substring(col, 1, 1))
+        .otherwise(F.lit("other"))
+    )

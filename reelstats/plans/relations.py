@@ -135,7 +135,7 @@ def ratings_genres(t: RatingTables) -> DataFrame:
 SEGMENT_KEYS = ["occupation", "gender", "age"]
 
 
-def segment_stats(t: RatingTables, keys: Sequence[str]) -> DataFrame:
+def segment_stats(t: RatingTables, keys: Sequence[str], raters: DataFrame | None = None) -> DataFrame:
     """Rating statistics per rater segment `keys` and movie, supported movies only.
 
     `keys` are columns of `users_named` (gender, age, occupation).  One pass
@@ -145,10 +145,13 @@ def segment_stats(t: RatingTables, keys: Sequence[str]) -> DataFrame:
     sum per movie over the aggregated rows, never over raw ratings.  Only
     matched groups of supported movies are returned, as in `ratings_users`.
     When `t.segments` holds the finest statistics, they are summed instead.
+    `raters` replaces `users_named` with another table of `user_id` and
+    `keys` (for keys derived from user columns), one row per user.
     """
-    if t.segments is not None:
+    if raters is None and t.segments is not None:
         return merge_stats(t.segments, [*keys, "movie_id"])
-    raters = users_named(t).select("user_id", *keys, F.lit(True).alias("_matched"))
+    source = users_named(t) if raters is None else raters
+    raters = source.select("user_id", *keys, F.lit(True).alias("_matched"))
     raters = broadcast_if_small(raters, RATER_BROADCAST_ROWS)
     rated = t.ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
     stats = rating_stats(rated.join(raters, "user_id", "left"), [*keys, "movie_id", "_matched"])

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.labels import float_ratio
+from reelstats.functions.labels import float_ratio, postal_region
 from reelstats.operators.stats import count_by
-from reelstats.plans.relations import RELATIONS_SQL, parse_movies, segment_stats
+from reelstats.plans.relations import RELATIONS_SQL, parse_movies, segment_stats, users_named
 from reelstats.tables import RatingTables, reads_tables
 
 
@@ -69,6 +69,20 @@ def vote_share_occupation_gender(t: RatingTables) -> DataFrame:
     return vote_share(t, ["occupation", "gender"])
 
 
+@reads_tables
+def zip_region_vote_share(t: RatingTables) -> DataFrame:
+    """Supported votes and their share per postal region of the rater.
+
+    The region is the leading digit of a US postal code, `other` for codes
+    of another shape and `unknown` for missing ones (`postal_region`).  The
+    region is derived on the users table, so the ratings are aggregated per
+    (region, movie) in the same single pass as every other segment.
+    """
+    raters = users_named(t).select("user_id", postal_region("zip_code").alias("region"))
+    votes = segment_stats(t, ["region"], raters).groupBy("region").agg(F.sum("n").alias("votes"))
+    return with_total_share(votes).select("region", "votes", "vote_proportion").orderBy("region")
+
+
 def movie_votes(t: RatingTables) -> DataFrame:
     """`movie_id, title, year, votes` over all rating rows with a rater, no support filter.
 
@@ -193,3 +207,14 @@ SELECT 'movie_votes', NULL, NULL, NULL, m.title, m.year, NULL::FLOAT, v.votes
 FROM (SELECT movie_id, count(user_id) AS votes FROM ratings GROUP BY movie_id) v
 JOIN movies_parsed m ON v.movie_id = m.movie_id
 """
+
+ZIP_REGION_VOTE_SHARE_SQL = RELATIONS_SQL + """
+, v AS (
+    SELECT CASE WHEN zip_code IS NULL OR trim(zip_code) = '' THEN 'unknown'
+                WHEN regexp_full_match(zip_code, '[0-9]{5}(-[0-9]{4})?') THEN left(zip_code, 1)
+                ELSE 'other' END AS region,
+           count(*) AS votes
+    FROM ratings_users GROUP BY 1
+)
+SELECT region, votes, CAST(votes::DOUBLE / (SELECT count(*) FROM ratings_users) AS FLOAT) AS vote_proportion FROM v
+"""

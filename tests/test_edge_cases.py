@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from reelstats.functions import labels
 from reelstats.functions.titles import extract_year, split_genres, strip_year
 from reelstats.plans import contrasts, counts, rankings, relations, reports, shares
 from tests.tables import make_tables, user
@@ -260,3 +261,20 @@ def test_genre_gender_contrast_needs_both_cohorts_and_a_strict_gap(spark):
     movies = [(10, "D (1990)", "Drama"), (20, "C (1990)", "Comedy"), (30, "H (1990)", "Horror")]
     t = make_tables(spark, ratings, users, movies)
     assert collect(contrasts.genre_gender_contrast_top5(t)) == [("Drama", 5.0, 3.0, 2.0)]
+
+
+def test_postal_regions_from_codes_as_typed(spark):
+    # Made-up postal codes covering each shape the users table may hold.
+    codes = ["02139", "94110-1234", "9411", "K1A0B1", "", "  ", None, "12345\n"]
+    df = spark.createDataFrame([(c,) for c in codes], "zip_code string")
+    got = [r[0] for r in df.select(labels.postal_region("zip_code")).collect()]
+    assert got == ["0", "9", "other", "other", "unknown", "unknown", "unknown", "other"]
+
+
+def test_zip_region_shares_add_up_over_supported_votes(spark):
+    ratings = [(u, 10, 4) for u in range(1, 6)] + [(1, 20, 3)]
+    users = [user(1, zip_code="02139"), user(2, zip_code="02139-0001"), user(3, zip_code="94110")]
+    users += [user(4, zip_code=None), user(5, zip_code="K1A0B1")]
+    t = make_tables(spark, ratings, users, [(10, "A (1990)", "Drama"), (20, "B (1991)", "Drama")])
+    rows = [(r.region, r.votes) for r in shares.zip_region_vote_share(t).collect()]
+    assert rows == [("0", 2), ("9", 1), ("other", 1), ("unknown", 1)]
