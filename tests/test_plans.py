@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from reelstats.plans import contrasts, rankings, shares
+from reelstats.plans import activity, contrasts, rankings, shares
 from reelstats.tables import RatingTables
 
 
@@ -32,7 +32,16 @@ def tables(spark, data_root):
         rankings.best_gender_per_movie,
         rankings.top_title_by_age,
         contrasts.age_contrast_top5,
+        contrasts.genre_gender_contrast_top5,
         shares.vote_share_gender_age,
+        shares.zip_region_vote_share,
+        activity.genre_year_trend,
+        activity.rating_histogram_by_segment,
+        activity.user_activity_profile,
+        activity.rerating_report,
+        activity.most_divisive_movies,
+        activity.rating_hour_profile,
+        activity.late_arrival_report,
     ],
 )
 def test_no_python_in_the_plan(tables, query):
@@ -60,3 +69,17 @@ def test_ratings_scan_reads_only_needed_columns(tables):
 def test_ratings_are_aggregated_before_the_movie_join(tables):
     text = plan_text(rankings.top10_movies_by_occupation(tables))
     assert "partial_count" in text and "partial_sum" in text
+
+
+@pytest.mark.parametrize("query", [activity.rerating_report, activity.user_activity_profile])
+def test_per_pair_groupings_are_combined_before_each_shuffle(tables, query):
+    # Both group by (user, movie) and then by one side: each level is a
+    # partial aggregate ahead of its exchange, never a raw-row shuffle per movie.
+    text = plan_text(query(tables))
+    assert text.count("HashAggregate") >= 4
+    assert "partial_" in text
+
+
+def test_divisive_movies_is_a_bounded_sort_over_movie_sums(tables):
+    text = plan_text(activity.most_divisive_movies(tables))
+    assert "TakeOrderedAndProject" in text and "partial_sum" in text
