@@ -47,6 +47,7 @@ _TABLE_QUERIES = [
     shares.most_rated_movies,
     shares.most_rated_movies_min5,
     shares.zip_region_vote_share,
+    shares.occupation_genre_affinity,
     rankings.top10_movies_by_occupation,
     rankings.top_genre_by_occupation,
     rankings.top5_movie_genres_by_occupation,

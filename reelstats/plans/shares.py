@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.labels import float_ratio, postal_region
 from reelstats.operators.stats import count_by
-from reelstats.plans.relations import RELATIONS_SQL, parse_movies, segment_stats, users_named
+from reelstats.plans.relations import RELATIONS_SQL, genre_stats, parse_movies, segment_stats, users_named
 from reelstats.tables import RatingTables, reads_tables
 
 
@@ -83,6 +83,38 @@ def zip_region_vote_share(t: RatingTables) -> DataFrame:
     return with_total_share(votes).select("region", "votes", "vote_proportion").orderBy("region")
 
 
+@reads_tables
+def occupation_genre_affinity(t: RatingTables) -> DataFrame:
+    """How much more (or less) each occupation votes for each genre than everyone does.
+
+    Over supported ratings of known occupations and catalogued movies, each
+    counting once per genre piece (a movie without genre text as the null
+    genre).  `occupation_share` is the genre's part of the occupation's
+    genre votes, `overall_share` its part of all genre votes, and `lift`
+    their ratio.  Sorted by occupation, then highest lift, then genre.
+
+    The votes per (occupation, genre) come from the per-(occupation, movie)
+    statistics spread over genre pieces; the totals are windows over those
+    cells, whose number is bounded by occupations times genres.
+    """
+    cells = genre_stats(segment_stats(t, ["occupation"]), t, ["occupation", "genre"]).select(
+        "occupation", "genre", F.col("n").alias("votes")
+    )
+    occupation_share = F.col("votes") / segment_total("votes", "occupation")
+    overall_share = segment_total("votes", "genre") / segment_total("votes")
+    return (
+        cells.select(
+            "occupation",
+            "genre",
+            "votes",
+            occupation_share.alias("occupation_share"),
+            overall_share.alias("overall_share"),
+        )
+        .withColumn("lift", F.col("occupation_share") / F.col("overall_share"))
+        .orderBy("occupation", F.desc("lift"), F.col("genre").asc_nulls_first())
+    )
+
+
 def movie_votes(t: RatingTables) -> DataFrame:
     """`movie_id, title, year, votes` over all rating rows with a rater, no support filter.
 
@@ -218,3 +250,14 @@ ZIP_REGION_VOTE_SHARE_SQL = RELATIONS_SQL + """
 )
 SELECT region, votes, CAST(votes::DOUBLE / (SELECT count(*) FROM ratings_users) AS FLOAT) AS vote_proportion FROM v
 """
+
+OCCUPATION_GENRE_AFFINITY_SQL = RELATIONS_SQL + """
+, c AS (SELECT occupation, genre, count(*) AS votes FROM ratings_genres GROUP BY occupation, genre),
+s AS (
+    SELECT occupation, genre, votes,
+           votes::DOUBLE / sum(votes) OVER (PARTITION BY occupation) AS occupation_share,
+           sum(votes) OVER (PARTITION BY genre)::DOUBLE / sum(votes) OVER () AS overall_share
+    FROM c
+)
+SELECT occupation, genre, votes, occupation_share, overall_share, occupation_share / overall_share AS lift FROM s
+"""

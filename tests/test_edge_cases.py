@@ -278,3 +278,19 @@ def test_zip_region_shares_add_up_over_supported_votes(spark):
     t = make_tables(spark, ratings, users, [(10, "A (1990)", "Drama"), (20, "B (1991)", "Drama")])
     rows = [(r.region, r.votes) for r in shares.zip_region_vote_share(t).collect()]
     assert rows == [("0", 2), ("9", 1), ("other", 1), ("unknown", 1)]
+
+
+def test_occupation_genre_affinity_compares_with_everyone(spark):
+    # Occupation 0 ("other") votes 5 Drama; occupation 2 ("artist") votes 5 Drama and 10 Comedy.
+    ratings = [(u, 10, 4) for u in range(1, 6)] + [(u, 10, 4) for u in range(6, 11)]
+    ratings += [(u, 20, 3) for u in range(6, 11)] + [(u, 30, 3) for u in range(6, 11)]
+    users = [user(u) for u in range(1, 6)] + [user(u, occupation_id=2) for u in range(6, 11)]
+    movies = [(10, "D (1990)", "Drama"), (20, "C (1991)", "Comedy"), (30, "E (1992)", "Comedy")]
+    t = make_tables(spark, ratings, users, movies)
+    rows = [(r.occupation, r.genre, r.votes, r.lift) for r in shares.occupation_genre_affinity(t).collect()]
+    # Overall: Drama 10 of 20 votes, Comedy 10 of 20.
+    assert rows == [
+        ("artist", "Comedy", 10, (10 / 15) / 0.5),
+        ("artist", "Drama", 5, (5 / 15) / 0.5),
+        ("other", "Drama", 5, 1.0 / 0.5),
+    ]

@@ -39,6 +39,7 @@ CASES = {
     "vote_share_occupation_gender": (shares.vote_share_occupation_gender, shares.VOTE_SHARE_OCCUPATION_GENDER_SQL),
     "vote_shares": (shares.vote_shares, shares.VOTE_SHARES_SQL),
     "zip_region_vote_share": (shares.zip_region_vote_share, shares.ZIP_REGION_VOTE_SHARE_SQL),
+    "occupation_genre_affinity": (shares.occupation_genre_affinity, shares.OCCUPATION_GENRE_AFFINITY_SQL),
     "most_rated_movies": (shares.most_rated_movies, shares.MOST_RATED_MOVIES_SQL),
     "most_rated_movies_min5": (shares.most_rated_movies_min5, shares.MOST_RATED_MOVIES_MIN5_SQL),
     "top10_movies_by_occupation": (rankings.top10_movies_by_occupation, rankings.TOP10_MOVIES_BY_OCCUPATION_SQL),
