@@ -99,6 +99,7 @@ _TABLE_QUERIES = [
     activity.rerating_report,
     activity.most_divisive_movies,
     activity.rating_hour_profile,
+    activity.movie_reception_by_quarter,
 ]
 
 _JOBS = [

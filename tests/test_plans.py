@@ -42,6 +42,8 @@ def tables(spark, data_root):
         activity.most_divisive_movies,
         activity.rating_hour_profile,
         activity.late_arrival_report,
+        activity.movie_reception_by_quarter,
+        shares.occupation_genre_affinity,
     ],
 )
 def test_no_python_in_the_plan(tables, query):

@@ -113,6 +113,7 @@ CASES = {
     "rerating_report": (activity.rerating_report, activity.RERATING_REPORT_SQL),
     "most_divisive_movies": (activity.most_divisive_movies, activity.MOST_DIVISIVE_MOVIES_SQL),
     "rating_hour_profile": (activity.rating_hour_profile, activity.RATING_HOUR_PROFILE_SQL),
+    "movie_reception_by_quarter": (activity.movie_reception_by_quarter, activity.MOVIE_RECEPTION_BY_QUARTER_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
