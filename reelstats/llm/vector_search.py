@@ -35,7 +35,7 @@ SCALE = 256
 QUERY_STEP = 50
 #: Vectors of a tree at most, and at least as long as there are fewer trees than cores.
 TREE_SIZE, SMALL_TREE = 65_536, 2_048
-PAGE = 128
+PAGE = 1024
 FANOUT = 16
 
 _RESULT = "query_row long, query_id long, vec_id long, score long"
@@ -45,7 +45,6 @@ class MTree:
     """A bulk-loaded M-tree over whole-number vectors."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray):
-        self.ids, self.rows = ids, rows
         largest = float(np.abs(vectors).max(initial=0))
         # Inner products below 2**53 are exact in floating point, which is much faster.
         self.vectors = vectors.astype(np.float64) if largest**2 * vectors.shape[1] < 2**53 else vectors
@@ -55,15 +54,24 @@ class MTree:
         self.points = np.column_stack([floats, np.sqrt(self.reach - lengths)])
         everything = np.arange(len(ids))
         self.root_centre = self.points.mean(axis=0)
+        self.in_order: list[np.ndarray] = []
+        self.filled = 0
         self.root = self._page(everything, self._distances(everything, self.root_centre), self.root_centre)
+        # A leaf's vectors lie side by side, by distance to its centre, so what a bound leaves over is one slice.
+        order = np.concatenate(self.in_order) if len(ids) else everything
+        self.ids, self.rows, self.vectors = ids[order], rows[order], self.vectors[order]
+        del self.points, self.in_order
 
     def _distances(self, members: np.ndarray, centre: np.ndarray) -> np.ndarray:
         return np.sqrt(((self.points[members] - centre) ** 2).sum(axis=1))
 
     def _page(self, members: np.ndarray, to_centre: np.ndarray, centre: np.ndarray):
-        """A leaf (members, distances to centre) or an inner page (centres, radii, distances to the centre above, pages)."""
+        """A leaf (position of its first vector, distances to centre) or an inner page (centres, radii, distances to the centre above, pages)."""
         if len(members) <= PAGE:
-            return members, to_centre
+            nearest_first = np.argsort(to_centre, kind="stable")
+            self.in_order.append(members[nearest_first])
+            self.filled += len(members)
+            return self.filled - len(members), to_centre[nearest_first]
         chosen = members[np.linspace(0, len(members) - 1, FANOUT).astype(int)]
         nearest = np.stack([self._distances(members, self.points[c]) for c in chosen])
         group = nearest.argmin(axis=0)
@@ -94,15 +102,17 @@ class MTree:
             if bound > limit:
                 break
             if len(page) == 2:
-                members, to_centre = page
-                members = members[np.abs(to_centre - distance) <= limit]
-                scores = self.vectors[members] @ exact
-                if len(best) == k:
-                    fits = scores >= best[0][0]
-                    members, scores = members[fits], scores[fits]
-                for i in np.lexsort((self.ids[members], -scores)):
-                    found = (int(scores[i]), -int(self.ids[members[i]]))
-                    if self.rows[members[i]] == row:
+                first, to_centre = page
+                low = first + np.searchsorted(to_centre, distance - limit, side="left")
+                high = first + np.searchsorted(to_centre, distance + limit, side="right")
+                scores = self.vectors[low:high] @ exact
+                fits = np.flatnonzero(scores >= best[0][0]) if len(best) == k else np.arange(len(scores))
+                if not len(fits):
+                    continue
+                ids, rows = self.ids[low:high], self.rows[low:high]
+                for i in fits[np.lexsort((ids[fits], -scores[fits]))]:
+                    found = (int(scores[i]), -int(ids[i]))
+                    if rows[i] == row:
                         continue
                     if len(best) < k:
                         heapq.heappush(best, found)
@@ -114,12 +124,12 @@ class MTree:
                     limit = np.sqrt(max(0.0, constant - 2.0 * best[0][0])) + slack
                 continue
             centres, radii, to_above, pages = page
-            for i in np.flatnonzero(np.abs(to_above - distance) - radii <= limit):
-                there = float(np.sqrt(((centres[i] - point) ** 2).sum()))
-                bound = max(0.0, there - radii[i] - slack)
-                if bound <= limit:
-                    heapq.heappush(waiting, (bound, opened, pages[i], there))
-                    opened += 1
+            near = np.flatnonzero(np.abs(to_above - distance) - radii <= limit)
+            there = np.sqrt(((centres[near] - point) ** 2).sum(axis=1))
+            bounds = np.maximum(0.0, there - radii[near] - slack)
+            for i in np.flatnonzero(bounds <= limit):
+                heapq.heappush(waiting, (float(bounds[i]), opened, pages[near[i]], float(there[i])))
+                opened += 1
         return [(score, -negative) for score, negative in sorted(best, reverse=True)]
 
 
@@ -173,7 +183,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
     candidates = usable.select(F.pmod(F.xxhash64("row"), F.lit(trees)).cast("int").alias("tree"), F.lit(False).alias("is_query"), "row", "vec_id", "vector")
     every_tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
     queries = usable.where("is_query").select(every_tree, "is_query", "row", "vec_id", "vector")
-    dealt = candidates.unionByName(queries).repartition(trees, "tree").sortWithinPartitions("tree", "is_query")
+    dealt = candidates.unionByName(queries).repartitionById(trees, F.col("tree")).sortWithinPartitions("tree", "is_query")
     found = dealt.mapInArrow(_search(width, k), _RESULT)
     order = Window.partitionBy("query_row").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
