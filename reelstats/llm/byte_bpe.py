@@ -14,13 +14,13 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelstats.llm.storage import read_corpus
+from reelstats.llm.storage import read_corpus, text_udf
 
 #: The pattern that cuts a text into the pieces which BPE merges separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,12 +84,10 @@ def encoder(spark: SparkSession, rank_file: bytes):
             (b"".join(_pack(ids) for ids in encode_text(text.as_py() or "", bpe)) for text in texts), pa.binary()
         )
 
-    return F.arrow_udf(encode, T.BinaryType())
+    return text_udf(spark, encode, "binary")
 
 
 def _pack(ids: list[int]) -> bytes:
-    import numpy as np
-
     return np.array(ids, "<u4").tobytes()
 
 
@@ -98,12 +96,10 @@ def decoder(spark: SparkSession, rank_file: bytes):
     ranks = spark.sparkContext.broadcast(rank_file)
 
     def decode(packed: pa.Array) -> pa.Array:
-        import numpy as np
-
         bpe = encoding(ranks.value)
         return pa.array((bpe.decode_bytes(np.frombuffer(ids.as_py() or b"", "<u4").tolist()) for ids in packed), pa.binary())
 
-    return F.arrow_udf(decode, T.BinaryType())
+    return text_udf(spark, decode, "binary")
 
 
 def token_count(packed: Column) -> Column:

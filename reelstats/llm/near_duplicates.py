@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.shingles import band_keys, circulant_signature, shingle_set
-from reelstats.llm.storage import read_corpus, stored
+from reelstats.llm.storage import read_corpus, stored, text_udf
 
 WIDTH = 3
 PERCENT = 85
@@ -44,7 +44,7 @@ BLOCK = 256
 _COLUMNS = 8192
 
 
-def _signer(width: int, bands: int, rows: int):
+def _signer(spark: SparkSession, width: int, bands: int, rows: int):
     schema = pa.struct([("n_shingles", pa.int64()), ("set_digest", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -58,13 +58,11 @@ def _signer(width: int, bands: int, rows: int):
                 out.append((0, None, None))
         return pa.array([dict(zip(("n_shingles", "set_digest", "bands"), row)) for row in out], schema)
 
-    return F.arrow_udf(sign, "struct<n_shingles: long, set_digest: binary, bands: array<long>>")
+    return text_udf(spark, sign, "struct<n_shingles: long, set_digest: binary, bands: array<long>>")
 
 
-def _shingler(width: int):
-    return F.arrow_udf(
-        lambda texts: pa.array((shingle_set(text.as_py(), width).tobytes() for text in texts), pa.binary()), "binary"
-    )
+def _shingler(spark: SparkSession, width: int):
+    return text_udf(spark, lambda texts: pa.array((shingle_set(t.as_py(), width).tobytes() for t in texts), pa.binary()), "binary")
 
 
 def linked_documents(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -147,7 +145,7 @@ def near_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) ->
     """Confirmed links (a, b) between classes, enough of them to connect each group."""
     pieces = stored(_pieces(classes), "near-pieces")
     needed = stored(pieces.select("doc_id").distinct(), "near-candidates")
-    sets = docs.select("doc_id", "text").join(needed, "doc_id").select("doc_id", _shingler(width)("text").alias("shingles"))
+    sets = docs.select("doc_id", "text").join(needed, "doc_id").select("doc_id", _shingler(docs.sparkSession, width)("text").alias("shingles"))
     work = pieces.join(sets, "doc_id").repartition("piece").sortWithinPartitions("piece")
     return stored(work.select("piece", "doc_id", "shingles").mapInArrow(_compare(percent), "a long, b long").distinct(), "near-links")
 
@@ -182,7 +180,7 @@ def near_duplicate_groups(
     docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
     """Per document: doc_id, n_shingles (size of its set), component_id (smallest id of its group) and kept."""
-    signed = docs.select("doc_id", _signer(width, bands, rows)("text").alias("s")).select("doc_id", "s.*")
+    signed = docs.select("doc_id", _signer(docs.sparkSession, width, bands, rows)("text").alias("s")).select("doc_id", "s.*")
     signed = stored(signed, "near-signatures")
     with_set = signed.where(F.col("set_digest").isNotNull() & F.col("doc_id").isNotNull())
     classes = stored(with_set.groupBy("set_digest").agg(F.min("doc_id").alias("class_id")), "near-classes")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.storage import read_corpus, stored
+from reelstats.llm.storage import read_corpus, stored, text_udf
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "other"
@@ -142,7 +142,7 @@ def trusted_patterns(occurrences: DataFrame) -> DataFrame:
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, spans (fixed formats) and found (spans that contexts gave away)."""
-    scan = F.arrow_udf(_scan, _FOUND_DDL)
+    scan = text_udf(docs.sparkSession, _scan, _FOUND_DDL)
     scanned = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scan("text").alias("s")).select("row", "doc_id", "s.*")
     scanned = stored(scanned, "identifier-scan")
     occurrences = scanned.select("row", F.explode("instances").alias("i")).select("row", "i.*")

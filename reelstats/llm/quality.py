@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.labelled import is_held_out, training_sample
-from reelstats.llm.storage import read_corpus, stored
+from reelstats.llm.storage import read_corpus, stored, text_udf
 
 #: Training documents of each class, at most.
 TRAINING_PER_CLASS = 6_000
@@ -150,7 +150,7 @@ def quality_scorer(spark: SparkSession, model: FactorisationMachine):
     def score(texts: pa.Array, lengths: pa.Array) -> pa.Array:
         return pa.array((shared.value.probability(t.as_py() or "", n.as_py()) for t, n in zip(texts, lengths)), pa.float64())
 
-    return F.arrow_udf(score, "double")
+    return text_udf(spark, score, "double")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

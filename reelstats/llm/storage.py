@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.workspace import new_output_dir
 
@@ -21,3 +25,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Texts handed to a Python worker at a time; some are very long.
+TEXTS_PER_BATCH = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def text_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str):
+    """An Arrow function over texts.
+
+    Spark sizes Arrow batches for short rows.  Unless the session has a smaller
+    batch already, this lowers its setting, so that workers stay small.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= TEXTS_PER_BATCH:
+        spark.conf.set(_BATCH_SETTING, TEXTS_PER_BATCH)
+    return F.arrow_udf(function, returns)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.labelled import is_held_out, training_sample
 from reelstats.llm.shingles import shingle_set
-from reelstats.llm.storage import read_corpus, stored
+from reelstats.llm.storage import read_corpus, stored, text_udf
 
 #: Training documents of each class, at most.
 TRAINING_PER_CLASS = 10_000
@@ -189,7 +189,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING
     Without any usable label every document gets the score 0.5 or less.
     """
     sample = stored(training_sample(docs, labels, "toxic", per_class), "toxicity-sample")
-    families = sample.withColumn("family", F.arrow_udf(_family, "long")("text")).dropDuplicates(["family", "label"])
+    families = sample.withColumn("family", text_udf(docs.sparkSession, _family, "long")("text")).dropDuplicates(["family", "label"])
     counts = stored(
         families.select("text", "label").mapInArrow(_count_words, "word string, toxic long, clean long")
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
@@ -228,7 +228,7 @@ def toxicity_scorer(spark: SparkSession, model: ToxicityModel):
             rows.append({"score": shared.value.probability(sum(e for _, _, e in found)), "passages": passages})
         return pa.array(rows, result)
 
-    return F.arrow_udf(score, f"struct<score: double, passages: {PASSAGES}>")
+    return text_udf(spark, score, f"struct<score: double, passages: {PASSAGES}>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
