@@ -1,14 +1,12 @@
 """Reusable DataFrame operators the queries are built from."""
 
 from reelstats.operators.contrast import cohort_contrast
-from reelstats.operators.joins import broadcast_if_small
 from reelstats.operators.ranking import asc_first, desc_last, top_k_per_group
 from reelstats.operators.stats import count_by, merge_stats, rating_stats, supported_mean
 from reelstats.operators.support import keep_supported, supported_keys
 
 __all__ = [
     "asc_first",
-    "broadcast_if_small",
     "cohort_contrast",
     "count_by",
     "desc_last",

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.titles import extract_year, genres_or_null_genre, split_genres, strip_year
-from reelstats.operators.joins import broadcast_if_small
 from reelstats.operators.stats import merge_stats, rating_stats
 from reelstats.operators.support import keep_supported, supported_keys
 from reelstats.tables import RatingTables, reads_tables
@@ -28,11 +27,6 @@ from reelstats.tables import RatingTables, reads_tables
 MIN_MOVIE_SUPPORT = 5
 # Each ranked group needs this many rating rows.
 MIN_GROUP_SUPPORT = 5
-# Lookups at most this long are broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
-# Rater tables (id and a few demographic columns) at most this long are
-# broadcast to the ratings; longer ones are left to Spark's join planning.
-RATER_BROADCAST_ROWS = 500_000
 
 
 @reads_tables
@@ -41,7 +35,7 @@ def users_named(t: RatingTables) -> DataFrame:
 
     An inner join: users whose code is null or unknown drop out.
     """
-    occupations = broadcast_if_small(t.occupations.select("occupation_id", "occupation"), LOOKUP_BROADCAST_ROWS)
+    occupations = t.occupations.select("occupation_id", "occupation")
     return t.users.join(occupations, "occupation_id").select("user_id", "gender", "age", "occupation", "zip_code")
 
 
@@ -145,22 +139,28 @@ def segment_stats(t: RatingTables, keys: Sequence[str], raters: DataFrame | None
     sum per movie over the aggregated rows, never over raw ratings.  Only
     matched groups of supported movies are returned, as in `ratings_users`.
     When `t.segments` holds the finest statistics, they are summed instead.
-    `raters` replaces `users_named` with another table of `user_id` and
+    Raters are matched by their occupation's code, and labels are attached to
+    the aggregate, so Spark knows the true size of the table it joins to.
+    `raters` replaces the users with another table of `user_id` and
     `keys` (for keys derived from user columns), one row per user.
     """
     if raters is None and t.segments is not None:
         return merge_stats(t.segments, [*keys, "movie_id"])
-    source = users_named(t) if raters is None else raters
-    raters = source.select("user_id", *keys, F.lit(True).alias("_matched"))
-    raters = broadcast_if_small(raters, RATER_BROADCAST_ROWS)
+    by_code = raters is None
+    source, columns = (t.users, [k for k in keys if k != "occupation"] + ["occupation_id"]) if by_code else (raters, [*keys])
+    raters = source.select("user_id", *columns, F.lit(True).alias("_matched"))
     rated = t.ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
-    stats = rating_stats(rated.join(raters, "user_id", "left"), [*keys, "movie_id", "_matched"])
+    stats = rating_stats(rated.join(raters, "user_id", "left"), [*columns, "movie_id", "_matched"])
     support = F.sum("n").over(Window.partitionBy("movie_id"))
-    return (
+    supported = (
         stats.withColumn("_support", support)
         .where((F.col("_support") >= MIN_MOVIE_SUPPORT) & F.col("_matched"))
         .drop("_support", "_matched")
     )
+    if not by_code:
+        return supported
+    labelled = supported.join(t.occupations.select("occupation_id", "occupation"), "occupation_id")
+    return merge_stats(labelled, [*keys, "movie_id"])
 
 
 def titled_stats(stats: DataFrame, t: RatingTables) -> DataFrame:
