@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstats.plans import (
     activity,
     approx,
+    audience,
     contrasts,
     counts,
+    deliveries,
     jobs,
     prediction,
     profiles,
@@ -18,6 +20,7 @@ from reelstats.plans import (
     rankings,
     relations,
     reports,
+    scores,
     shares,
 )
 from reelstats.sources import rating_lines
@@ -81,7 +84,6 @@ _TABLE_QUERIES = [
     reports.report_votes_occupation,
     reports.report_votes_occupation_gender,
     reports.report_popular_movies,
-    quality.latest_rating_per_user_movie,
     quality.orphan_ratings_report,
     quality.invalid_users_report,
     quality.title_parse_exceptions_report,
@@ -100,6 +102,9 @@ _TABLE_QUERIES = [
     activity.most_divisive_movies,
     activity.rating_hour_profile,
     activity.movie_reception_by_quarter,
+    scores.weighted_movie_chart,
+    scores.balanced_movie_scores,
+    audience.taste_segments,
 ]
 
 _JOBS = [
@@ -111,10 +116,15 @@ _JOBS = [
     jobs.run_export_catalogue_tsv,
     jobs.run_reload_published_result,
     quality.run_sample_ratings,
+    quality.run_latest_rating_per_user_movie,
     quality.run_drop_redelivered_ratings,
     quality.run_quarantine_invalid_users,
     rating_lines.run_parse_rating_lines_lenient,
     rating_lines.run_ingest_rating_lines,
+    deliveries.run_merge_rating_files_job,
+    deliveries.run_rating_events_job,
+    scores.run_merge_duplicate_movies_job,
+    audience.run_signup_cohort_activity,
 ]
 
 

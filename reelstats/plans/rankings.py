@@ -31,9 +31,10 @@ def _rank(means: DataFrame, keys: Sequence[str], ties: Sequence[str], k: int) ->
 
 
 def _with_lead(means: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `diff`: the group mean minus the lowest mean among `keys`."""
-    lowest = F.min("avg_rating").over(Window.partitionBy(*keys))
-    return means.withColumn("diff", F.col("avg_rating") - lowest)
+    """Add `diff`: the group mean minus the lowest mean among `keys`; 0 for a single group, even without a mean."""
+    groups = Window.partitionBy(*keys)
+    lead = F.col("avg_rating") - F.min("avg_rating").over(groups)
+    return means.withColumn("diff", F.when(F.count(F.lit(1)).over(groups) == 1, 0.0).otherwise(lead))
 
 
 @reads_tables

@@ -46,20 +46,20 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
     """Read headerless TSV by position into `schema`.
 
-    Lenient like the project's loader: short rows are padded with nulls,
-    extra fields are dropped, a field that is not a valid number becomes
-    null, and quotes are ordinary characters.
+    Short rows are padded with nulls, extra fields are dropped, and an empty
+    field or one that is not a valid value of its column is null.  Quotes,
+    backslashes and spaces are ordinary characters, and lines without any
+    value stay as rows of nulls.  `encoding` may be any that keeps ASCII bytes.
     """
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .option("encoding", encoding)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    lines = spark.read.option("lineSep", "\n").text(path)
+    value = F.col("value")
+    text = F.make_valid_utf8(value) if encoding.upper() == "UTF-8" else F.decode(value.cast("binary"), encoding)
+    fields = lines.select(F.split(F.regexp_replace(text, r"\r\z", ""), "\t").alias("f"))
+    columns = []
+    for i, column in enumerate(schema):
+        field = F.nullif(F.get("f", F.lit(i)), F.lit(""))
+        columns.append((field if column.dataType == T.StringType() else field.try_cast(column.dataType)).alias(column.name))
+    return fields.select(*columns)
 
 
 def reload_result(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

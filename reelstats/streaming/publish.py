@@ -1,47 +1,16 @@
-"""Publishing streaming results as versioned tables.
+"""Running a stream until it has caught up with its source.
 
-Every micro-batch writes its output to `<out_dir>/batch=<id>`, overwriting
-only that folder.  A batch that is re-run after a failure therefore
-replaces its own earlier attempt and nothing else, which together with the
-query's checkpoint gives exactly-once results.  Readers take either the
-newest version (`current_snapshot`) or all versions (`all_batches`).
+Queries publish each micro-batch as a version of their result (see
+`reelstats.versions`).  A batch that is run again after a failure replaces its
+own earlier attempt, which together with the query's checkpoint gives
+exactly-once results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-
-def write_version(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Store `df` as version `batch_id` of the table at `out_dir`."""
-    df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-
-def _versions(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(out_dir)
-    except AnalysisException:
-        return None
-
-
-def current_snapshot(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest version at `out_dir` (only versions below `before` if given), or None."""
-    versions = _versions(spark, out_dir)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
-    newest = versions.agg(F.max("batch")).scalar()
-    return versions.where(F.col("batch") == newest).drop("batch")
-
-
-def all_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Every row ever appended at `out_dir`, with the `batch` that added it."""
-    return _versions(spark, out_dir)
+from pyspark.sql import DataFrame
 
 
 def run_until_caught_up(

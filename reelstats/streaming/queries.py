@@ -17,8 +17,9 @@ from reelstats.operators.stats import mean_rating, supported_mean
 from reelstats.plans.quality import RATING_COLUMNS, latest_ratings, merge_latest
 from reelstats.plans.relations import MIN_GROUP_SUPPORT, MIN_MOVIE_SUPPORT, parse_movies, users_named
 from reelstats.plans.shares import with_total_share
-from reelstats.streaming.publish import all_batches, current_snapshot, run_until_caught_up, write_version
+from reelstats.streaming.publish import run_until_caught_up
 from reelstats.tables import RatingTables
+from reelstats.versions import all_batches, current_snapshot, write_version
 
 SECONDS_PER_DAY = 86_400
 

@@ -53,12 +53,32 @@ RATING_LINES_SCHEMA = T.StructType(
     ]
 )
 
+RATING_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("rating", T.IntegerType()),
+        T.StructField("rated_at", T.LongType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]
+)
+
+REGISTRATIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("registered_at", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "users": USERS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     "occupations": OCCUPATIONS_SCHEMA,
     "rating_lines": RATING_LINES_SCHEMA,
+    "rating_events": RATING_EVENTS_SCHEMA,
+    "registrations": REGISTRATIONS_SCHEMA,
 }
 
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["ratings", "users", "movies", "occupations", "rating_lines"]
+TABLES = ["ratings", "users", "movies", "occupations", "rating_lines", "rating_events", "registrations"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

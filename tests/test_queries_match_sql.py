@@ -99,7 +99,7 @@ CASES = {
         reports.REPORT_VOTES_OCCUPATION_GENDER_SQL,
     ),
     "report_popular_movies": (reports.report_popular_movies, reports.REPORT_POPULAR_MOVIES_SQL),
-    "latest_rating_per_user_movie": (quality.latest_rating_per_user_movie, quality.LATEST_RATING_PER_USER_MOVIE_SQL),
+    "latest_rating_per_user_movie": (lambda t: quality.latest_ratings(t.ratings), quality.LATEST_RATING_PER_USER_MOVIE_SQL),
     "orphan_ratings": (quality.orphan_ratings_report, quality.ORPHAN_RATINGS_SQL),
     "invalid_users": (quality.invalid_users_report, quality.INVALID_USERS_SQL),
     "title_parse_exceptions": (quality.title_parse_exceptions_report, quality.TITLE_PARSE_EXCEPTIONS_SQL),

@@ -33,9 +33,9 @@ def tables(spark, data_root):
 def run_in_two_halves(spark, tables, scratch, query):
     landing, out, checkpoint = (os.path.join(scratch, d) for d in ("landing", "out", "checkpoint"))
     deliver(tables, landing, range(0, 2))
-    query(read_ratings_stream(spark, landing), tables, out, checkpoint)
+    query(read_ratings_stream(spark, landing, files_per_batch=1), tables, out, checkpoint)
     deliver(tables, landing, range(2, DELIVERIES))
-    return query(read_ratings_stream(spark, landing), tables, out, checkpoint)
+    return query(read_ratings_stream(spark, landing, files_per_batch=1), tables, out, checkpoint)
 
 
 def test_movie_votes_resume_without_double_counting(spark, tables, scratch):
