@@ -1,6 +1,6 @@
 """Approximate statistics: distinct raters, rating quantiles and heavy hitters.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
+These use Spark's mergeable sketches (HyperLogLog for distinct counts,
 Greenwald-Khanna for quantiles), which are built per task and merged after
 the shuffle, so memory per group stays fixed however many rows it has.
 """
@@ -15,8 +15,8 @@ from reelstats.operators.support import keep_supported
 from reelstats.plans.relations import supported_movies, users_named
 from reelstats.tables import RatingTables, reads_tables
 
-# HyperLogLog++ relative standard deviation: 1% keeps 10% error beyond ten sigma.
-DISTINCT_RSD = 0.01
+# Log2 of the sketch's slots: a relative standard deviation of 0.8% keeps 10% error beyond ten sigma.
+DISTINCT_LOG_SLOTS = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 # A heavy hitter holds at least this share of all rating rows.
@@ -24,12 +24,14 @@ HEAVY_SHARE = 0.01
 
 
 @reads_tables
-def approx_distinct_raters_per_movie(t: RatingTables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct raters of every movie id in the ratings."""
+def approx_distinct_raters_per_movie(t: RatingTables, log_slots: int = DISTINCT_LOG_SLOTS) -> DataFrame:
+    """Estimated number of distinct raters of every movie id in the ratings.
+
+    The sketch of a movie with few raters stays as small as their list.
+    """
     rated = t.ratings.where(F.col("movie_id").isNotNull())
-    return rated.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("raters_estimate")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_slots)))
+    return rated.groupBy("movie_id").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("raters_estimate"))
 
 
 @reads_tables

@@ -2,7 +2,8 @@
 
 Each profile joins a few small aggregates on their key (left joins from the
 dimension, so every occupation, age or movie gets a row).  All rating
-aggregates derive from the same per-segment statistics.
+aggregates derive from the same per-segment statistics, which are stored
+once per profile, so the ratings are joined to their raters only once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.labels import float_ratio
 from reelstats.operators.ranking import asc_first, desc_last, top_k_per_group
 from reelstats.operators.stats import count_by, mean_rating, merge_stats, supported_mean
+from reelstats.plans.jobs import with_shared_segments
 from reelstats.plans.relations import (
     MIN_GROUP_SUPPORT,
     RELATIONS_SQL,
@@ -28,6 +30,7 @@ from reelstats.tables import RatingTables, reads_tables
 @reads_tables
 def occupation_profile_report(t: RatingTables) -> DataFrame:
     """Per occupation: users, supported votes, vote share and best-rated genre."""
+    t = with_shared_segments(t)
     users = count_by(t.users, ["occupation_id"], name="users")
     stats = segment_stats(t, ["occupation"])
     votes = stats.groupBy("occupation").agg(F.sum("n").alias("votes"))
@@ -55,6 +58,7 @@ def occupation_profile_report(t: RatingTables) -> DataFrame:
 @reads_tables
 def age_profile_report(t: RatingTables) -> DataFrame:
     """Per age code in users: users, supported votes, share, mean rating and best movie."""
+    t = with_shared_segments(t)
     users = count_by(t.users, ["age"], name="users")
     stats = segment_stats(t, ["age"])
     per_age = merge_stats(stats, ["age"]).select(
@@ -87,6 +91,7 @@ def age_profile_report(t: RatingTables) -> DataFrame:
 @reads_tables
 def movie_audience_summary(t: RatingTables) -> DataFrame:
     """Per catalogued movie: unfiltered votes and the gender and age that rate it highest."""
+    t = with_shared_segments(t)
     votes = count_by(t.ratings, ["movie_id"], counted="user_id", name="votes")
 
     def best(segment: str, lead: bool) -> DataFrame:

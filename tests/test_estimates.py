@@ -66,11 +66,18 @@ def test_model_beats_the_global_mean_on_later_ratings(tables):
     mean = scored.agg(F.avg("rating")).first()[0]
     mean_rmse = scored.agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0]
     assert model_rmse < mean_rmse
+    assert model_rmse <= 1.005 * prediction.rmse(scored, "baseline").first().rmse
     assert scored.where((F.col("prediction") < 1) | (F.col("prediction") > 5)).count() == 0
 
 
-def test_factor_model_refuses_ids_beyond_32_bits(spark):
-    rated = spark.createDataFrame([(1, 2**31, 4, 1_000)], "user_id long, movie_id long, rating int, rated_at long")
-    with pytest.raises(ValueError, match="movie_id"):
-        prediction.check_int_ids(rated, "user_id", "movie_id")
-    prediction.check_int_ids(rated.where("movie_id < 0"), "user_id", "movie_id")
+def test_factor_model_takes_ids_beyond_32_bits(spark):
+    rows = [(2**40 + u, 2**33 + m, 1 + (u + m) % 5, 1_000 + 20 * m + u) for u in range(20) for m in range(10)]
+    rated = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
+    scored = prediction.train_and_score(rated, rank=2, max_iter=2).collect()
+    assert scored and all(1 <= row.prediction <= 5 and row.user_id >= 2**40 for row in scored)
+
+
+def test_numbered_rows_have_no_gaps(spark):
+    ids = spark.range(0, 1000, numPartitions=7).where("id % 3 = 0 OR id > 900")
+    numbers = sorted(row.n for row in prediction.numbered(ids, "n").collect())
+    assert numbers == list(range(ids.count()))
