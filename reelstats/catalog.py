@@ -18,6 +18,7 @@ from reelstats.plans import (
     profiles,
     quality,
     rankings,
+    recommendations,
     relations,
     reports,
     scores,
@@ -105,6 +106,7 @@ _TABLE_QUERIES = [
     scores.weighted_movie_chart,
     scores.balanced_movie_scores,
     audience.taste_segments,
+    recommendations.recommend_movies_per_user,
 ]
 
 _JOBS = [
