@@ -51,6 +51,10 @@ def with_shared_segments(t: RatingTables) -> RatingTables:
     return t.with_segments(segment_stats(t, SEGMENT_KEYS).checkpoint())
 
 
+# What a job has to write: results and their folders.
+Writes = list[tuple[DataFrame, str]]
+
+
 def write_all(results: Iterable[tuple[DataFrame, str]], parallel: int = PARALLEL_WRITES) -> None:
     """Write each `(DataFrame, folder)` as TSV, up to `parallel` Spark jobs at a time.
 
@@ -78,26 +82,27 @@ def published_lines(spark: SparkSession, out_dir: str, results: Iterable[str]) -
     return combined
 
 
-def catalogue_counts_job(t: RatingTables, out_dir: str) -> DataFrame:
-    """Publish the seven user and movie counts, each sorted by count descending.
-
-    Returns the stored combined table `result, key_1, key_2, count`.
-    """
+def _catalogue_counts(t: RatingTables, out_dir: str) -> tuple[DataFrame, Writes]:
     table = counts.catalogue_counts(t).checkpoint()
     results = []
     for name, keys in counts.CATALOGUE_RESULTS.items():
         cols = ["key_1", "key_2"][: len(keys)]
         result = table.where(F.col("result") == name).select(*[F.col(c).alias(k) for c, k in zip(cols, keys)], "count")
         results.append((result.orderBy(F.desc("count")), f"{out_dir}/{name}"))
-    write_all(results)
-    return table
+    return table, results
 
 
-def vote_share_job(t: RatingTables, out_dir: str) -> DataFrame:
-    """Publish the five segment vote shares and the votes per movie (most voted first).
+def catalogue_counts_job(t: RatingTables, out_dir: str) -> DataFrame:
+    """Publish the seven user and movie counts, each sorted by count descending.
 
-    Returns the stored combined table in `shares.VOTE_SHARE_COLUMNS` order.
+    Returns the stored combined table `result, key_1, key_2, count`.
     """
+    table, results = _catalogue_counts(t, out_dir)
+    write_all(results)
+    return table
+
+
+def _vote_shares(t: RatingTables, out_dir: str) -> tuple[DataFrame, Writes]:
     table = shares.vote_shares(with_shared_segments(t)).select(*shares.VOTE_SHARE_COLUMNS).checkpoint()
     results = [
         (table.where(F.col("result") == name).select(*keys, "vote_proportion"), f"{out_dir}/{name}")
@@ -105,6 +110,15 @@ def vote_share_job(t: RatingTables, out_dir: str) -> DataFrame:
     ]
     movies = table.where(F.col("result") == "movie_votes").select("title", "year", "votes")
     results.append((movies.orderBy(F.desc("votes")), f"{out_dir}/movie_votes"))
+    return table, results
+
+
+def vote_share_job(t: RatingTables, out_dir: str) -> DataFrame:
+    """Publish the five segment vote shares and the votes per movie (most voted first).
+
+    Returns the stored combined table in `shares.VOTE_SHARE_COLUMNS` order.
+    """
+    table, results = _vote_shares(t, out_dir)
     write_all(results)
     return table
 
@@ -119,10 +133,14 @@ def age_contrast_title_job(t: RatingTables, out_dir: str) -> DataFrame:
     return result
 
 
+def _rating_analyses(t: RatingTables, out_dir: str) -> Writes:
+    base = with_shared_segments(t)
+    return [(query(base), f"{out_dir}/{name}") for name, query in RATING_ANALYSES.items()]
+
+
 def rating_analyses_job(t: RatingTables, out_dir: str) -> DataFrame:
     """Publish the thirteen rankings and contrasts; returns `result, line` as published."""
-    base = with_shared_segments(t)
-    write_all((query(base), f"{out_dir}/{name}") for name, query in RATING_ANALYSES.items())
+    write_all(_rating_analyses(t, out_dir))
     return published_lines(t.spark, out_dir, RATING_ANALYSES)
 
 
@@ -132,14 +150,19 @@ def publish_all_results(t: RatingTables, out_dir: str) -> DataFrame:
     Counts go to `<out_dir>/counts`, vote shares to `<out_dir>/shares`, the
     rating analyses to `<out_dir>/analyses` and the pooled age contrast to
     `<out_dir>/contrast`.  All rating results share one stored table of
-    segment statistics.  Returns `result, lines` per published folder, zero
+    segment statistics, and all are written side by side.  Returns `result, lines` per published folder, zero
     for a result with no rows.
     """
     base = with_shared_segments(t)
-    catalogue_counts_job(base, f"{out_dir}/counts")
-    vote_share_job(base, f"{out_dir}/shares")
-    rating_analyses_job(base, f"{out_dir}/analyses")
-    age_contrast_title_job(base, f"{out_dir}/contrast")
+    contrast = contrasts.age_contrast_by_title_top5(base).coalesce(1)
+    write_all(
+        [
+            *_rating_analyses(base, f"{out_dir}/analyses"),
+            (contrast, f"{out_dir}/contrast/age_contrast_by_title_top5"),
+            *_vote_shares(base, f"{out_dir}/shares")[1],
+            *_catalogue_counts(base, f"{out_dir}/counts")[1],
+        ]
+    )
     folders = (
         [f"counts/{n}" for n in counts.CATALOGUE_RESULTS]
         + [f"shares/{n}" for n in [*shares.SHARE_RESULTS, "movie_votes"]]

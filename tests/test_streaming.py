@@ -13,6 +13,7 @@ from reelstats.streaming import queries
 from reelstats.streaming.sources import read_ratings_stream
 from reelstats.tables import RatingTables
 from tests.compare import normalised
+from tests.tables import BASE_TIME, ratings_df
 
 DELIVERIES = 4
 
@@ -78,3 +79,16 @@ def test_hourly_watermark_drops_only_late_rows(spark, tables, scratch):
     published = result.agg(F.sum("votes")).first()[0]
     assert 0 < published <= rated.count()
     assert result.groupBy("hour_start").count().where("count > 1").count() == 0
+
+
+def test_hourly_watermark_drops_the_row_of_a_closed_hour(spark, tables, scratch):
+    # Made-up deliveries.  The second closes the first one's hour; Spark drops late rows from the batch
+    # after next, the fourth, which brings one row for that hour and one still in time.
+    start, day = 1_072_915_200, 86_400  # 2004-01-01 00:00 UTC
+    landing = os.path.join(scratch, "landing")
+    for i, times in enumerate([[start], [start + 10 * day], [start + 10 * day], [start + 1800, start + 9 * day], [start + 30 * day]]):
+        ratings_df(spark, [(1, 1, 5, at, BASE_TIME) for at in times]).coalesce(1).write.parquet(f"{landing}/delivery={i}")
+    stream = read_ratings_stream(spark, landing, files_per_batch=1)
+    hours = queries.hourly_votes_watermarked_stream(stream, tables, f"{scratch}/out", f"{scratch}/checkpoint")
+    got = {int(r.at): r.votes for r in hours.select(F.unix_timestamp("hour_start").alias("at"), "votes").collect()}
+    assert got == {start: 1, start + 9 * day: 1, start + 10 * day: 2}
