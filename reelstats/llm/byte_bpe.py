@@ -29,7 +29,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Texts are encoded in parts of about this many characters.
 PART_CHARS = 1 << 16
 #: Longer runs of white space are encoded on their own: they exhaust the library's regex engine.
-_LONG_SPACE = re.compile(r"\s{4096,}")
+#: Python alone counts the separators U+001C to U+001F as white space.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{4096,}")
 #: Before a space that follows another character the split pattern always starts a new piece.
 _SAFE_CUT = re.compile(r"(?<=\S) ")
 

@@ -64,7 +64,7 @@ def fixed_format_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by kind, then start; matches that fail their kind's test are dropped."""
     spans = [("email", *span) for span in _emails(text)]
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
             spans.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", match[0])
