@@ -14,6 +14,7 @@ from reelstats.plans import (
     counts,
     deliveries,
     jobs,
+    liked_together,
     prediction,
     profiles,
     quality,
@@ -107,6 +108,7 @@ _TABLE_QUERIES = [
     scores.balanced_movie_scores,
     audience.taste_segments,
     recommendations.recommend_movies_per_user,
+    liked_together.movies_liked_together,
 ]
 
 _JOBS = [
