@@ -1,4 +1,4 @@
-"""Every runnable query by name, each a function of (spark, data_dir)."""
+"""Every runnable query and stream by name."""
 
 from __future__ import annotations
 
@@ -26,6 +26,7 @@ from reelstats.plans import (
     shares,
 )
 from reelstats.sources import rating_lines
+from reelstats.streaming import queries
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -131,9 +132,23 @@ _JOBS = [
     audience.run_signup_cohort_activity,
 ]
 
+_STREAMS = [
+    queries.vote_shares_stream,
+    queries.movie_votes_stream,
+    queries.daily_rating_counts_stream,
+    queries.latest_ratings_upsert_stream,
+    queries.hourly_votes_watermarked_stream,
+    queries.top10_movies_by_occupation_stream,
+]
+
+
+def streams() -> dict[str, Callable[..., DataFrame | None]]:
+    """Stream name to its function of (stream, tables, out_dir, checkpoint_dir)."""
+    return {s.__name__: s for s in _STREAMS}
+
 
 def runners() -> dict[str, Runner]:
-    """Query name to runner; jobs drop their `run_` prefix."""
+    """Query name to its function of (spark, data_dir); jobs drop their `run_` prefix."""
     named = {q.__name__: q.from_dir for q in _TABLE_QUERIES}
     named.update({j.__name__.removeprefix("run_"): j for j in _JOBS})
     return named

@@ -1,24 +1,21 @@
 """Approximate statistics: distinct raters, rating quantiles and heavy hitters.
 
-These use Spark's mergeable sketches (HyperLogLog for distinct counts,
-Greenwald-Khanna for quantiles), which are built per task and merged after
-the shuffle, so memory per group stays fixed however many rows it has.
+Distinct counts use Spark's mergeable HyperLogLog sketches, which are built per
+task and merged after the shuffle, so memory per group stays fixed however many
+rows it has.  The others need only counters, which are smaller still.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.stats import count_by
-from reelstats.operators.support import keep_supported
-from reelstats.plans.relations import supported_movies, users_named
+from reelstats.plans.relations import MIN_MOVIE_SUPPORT, users_named
 from reelstats.tables import RatingTables, reads_tables
 
 # Log2 of the sketch's slots: a relative standard deviation of 0.8% keeps 10% error beyond ten sigma.
 DISTINCT_LOG_SLOTS = 14
-# Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
 # A heavy hitter holds at least this share of all rating rows.
 HEAVY_SHARE = 0.01
 
@@ -35,14 +32,28 @@ def approx_distinct_raters_per_movie(t: RatingTables, log_slots: int = DISTINCT_
 
 
 @reads_tables
-def approx_rating_quantiles_by_age(t: RatingTables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Estimated median and 90th-percentile stars per age code over supported ratings."""
-    raters = users_named(t).select("user_id", "age")
-    rated = keep_supported(t.ratings.select("user_id", "movie_id", "rating"), supported_movies(t), "movie_id")
-    joined = rated.join(raters, "user_id").where(F.col("rating").isNotNull())
-    quantiles = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return joined.groupBy("age").agg(quantiles.alias("_q")).select(
-        "age", F.col("_q")[0].alias("median_rating"), F.col("_q")[1].alias("p90_rating")
+def approx_rating_quantiles_by_age(t: RatingTables) -> DataFrame:
+    """Median and 90th-percentile stars per age code over supported ratings.
+
+    Ratings take few values, so rows are counted per age, movie and value in
+    one pass, and the ranks follow from the counts.  No sketch is as small,
+    and nothing is estimated.  Rows of unknown raters only count towards
+    their movie's support.
+    """
+    raters = users_named(t).select("user_id", "age", F.lit(True).alias("_matched"))
+    rated = t.ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating")
+    counts = rated.join(raters, "user_id", "left").groupBy("age", "movie_id", "rating", "_matched").agg(F.count(F.lit(1)).alias("n"))
+    support = F.sum("n").over(Window.partitionBy("movie_id"))
+    counted = counts.withColumn("_support", support).where(
+        (F.col("_support") >= MIN_MOVIE_SUPPORT) & F.col("_matched") & F.col("rating").isNotNull()
+    )
+    of_age = Window.partitionBy("age")
+    ranked = counted.groupBy("age", "rating").agg(F.sum("n").alias("n")).select(
+        "age", "rating", (F.sum("n").over(of_age.orderBy("rating")) / F.sum("n").over(of_age)).alias("_rank")
+    )
+    return ranked.groupBy("age").agg(
+        F.min(F.when(F.col("_rank") >= 0.5, F.col("rating"))).alias("median_rating"),
+        F.min(F.when(F.col("_rank") >= 0.9, F.col("rating"))).alias("p90_rating"),
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelstats.__main__ import main
 from reelstats.plans import quality, rankings
 from reelstats.streaming import queries
 from reelstats.streaming.sources import read_ratings_stream
@@ -92,3 +93,17 @@ def test_hourly_watermark_drops_the_row_of_a_closed_hour(spark, tables, scratch)
     hours = queries.hourly_votes_watermarked_stream(stream, tables, f"{scratch}/out", f"{scratch}/checkpoint")
     got = {int(r.at): r.votes for r in hours.select(F.unix_timestamp("hour_start").alias("at"), "votes").collect()}
     assert got == {start: 1, start + 9 * day: 1, start + 10 * day: 2}
+
+
+def test_streams_run_from_the_command_line(data_root, tables, scratch):
+    folder, landing = os.path.join(data_root, "sf0.001"), f"{scratch}/landing"
+    run = ["movie_votes_stream", folder, "--landing", landing, "--state", f"{scratch}/state"]
+    deliver(tables, landing, range(0, 2))
+    assert main([*run, "--out", f"{scratch}/first"]) == 0
+    deliver(tables, landing, range(2, DELIVERIES))
+    assert main([*run, "--out", f"{scratch}/second"]) == 0
+    votes = tables.spark.read.parquet(f"{scratch}/second")
+    known = tables.ratings.where("user_id is not null").join(tables.movies, "movie_id", "left_semi")
+    assert votes.agg(F.sum("votes")).first()[0] == known.count()
+    with pytest.raises(SystemExit):
+        main(["movie_votes_stream", folder])
