@@ -7,11 +7,14 @@ least `PERCENT` hundredths of the union, and groups are what links connect.
    and one key per band of its MinHash signature.
 2. Documents with equal sets form a class, which goes on as its smallest id.
 3. Classes that share a band key are candidates.  Buckets of equal members are
-   taken once.  A large bucket is cut into blocks, and every pair of blocks is
-   a piece of work of bounded size, so no bucket is capped or held by one task.
+   taken once.  A large bucket is cut into blocks, which are pieces of work of
+   bounded size, so no bucket is capped or held by one task.
 4. Each piece compares the full sets of its documents and returns the links
    that connect them, never all its pairs.
 5. Repeated joins contract the links to groups, each named by its smallest id.
+6. In a large bucket, links inside the group of its first document would add
+   nothing.  Only documents outside this group are compared with those of all
+   other blocks, so a large group of near copies takes linear work.
 
 With 16 bands of 4 values, a pair at the threshold is missed about once in
 130,000 times.
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.shingles import band_keys, circulant_signature, shingle_set
@@ -38,7 +41,7 @@ WIDTH = 3
 PERCENT = 85
 BANDS = 16
 ROWS = 4
-#: Documents of a bucket that are compared with each other, or with those of another block, in one piece of work.
+#: Documents of a bucket that are compared with each other, or with as many others, in one piece of work.
 BLOCK = 256
 #: Columns of the shared-shingle matrix that are held at a time.
 _COLUMNS = 8192
@@ -124,30 +127,55 @@ def _compare(percent: int):
     return compare
 
 
-def _pieces(classes: DataFrame) -> DataFrame:
-    """(doc_id, piece) for every piece of comparison work that a class takes part in."""
+def _links(docs: DataFrame, pieces: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) inside each piece of `pieces` (doc_id, piece), enough of them to connect its groups."""
+    pieces = stored(pieces, "near-pieces")
+    needed = stored(pieces.select("doc_id").distinct(), "near-candidates")
+    sets = docs.select("doc_id", "text").join(needed, "doc_id").select("doc_id", _shingler(docs.sparkSession, width)("text").alias("shingles"))
+    work = pieces.join(sets, "doc_id").repartition("piece").sortWithinPartitions("piece")
+    return stored(work.select("piece", "doc_id", "shingles").mapInArrow(_compare(percent), "a long, b long").distinct(), "near-links")
+
+
+def _each(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _blocks(count: Column) -> Column:
+    return F.ceil(count / BLOCK).cast("int")
+
+
+def near_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between classes (doc_id, bands), enough of them to connect each group."""
     members = classes.select("doc_id", F.explode("bands").alias("key"))
     mark = F.xxhash64("doc_id")
     buckets = (
         members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(mark).alias("mark"))
         .where("n > 1")
         .groupBy("n", "first", "mark").agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        .select("key", "first", _blocks(F.col("n")).alias("blocks"))
     )
     buckets = stored(buckets, "near-buckets")
     block = F.pmod(F.xxhash64("doc_id", "key"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "block").alias("i"), F.greatest(i, "block").alias("j")))
-    placed = members.join(buckets, "key").withColumn("block", block)
-    return placed.select("doc_id", "key", F.explode(others).alias("pair")).select("doc_id", F.xxhash64("key", "pair.i", "pair.j").alias("piece"))
-
-
-def near_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between classes, enough of them to connect each group."""
-    pieces = stored(_pieces(classes), "near-pieces")
-    needed = stored(pieces.select("doc_id").distinct(), "near-candidates")
-    sets = docs.select("doc_id", "text").join(needed, "doc_id").select("doc_id", _shingler(docs.sparkSession, width)("text").alias("shingles"))
-    work = pieces.join(sets, "doc_id").repartition("piece").sortWithinPartitions("piece")
-    return stored(work.select("piece", "doc_id", "shingles").mapInArrow(_compare(percent), "a long, b long").distinct(), "near-links")
+    placed = stored(members.join(buckets, "key").select("doc_id", "key", "first", "blocks", block.alias("block")), "near-placed")
+
+    # Each block by itself, together with the bucket's first document.
+    leaders = buckets.where("blocks > 1").select(F.col("first").alias("doc_id"), "key", _each("blocks").alias("block"))
+    inside = placed.select("doc_id", "key", "block").unionByName(leaders)
+    links = _links(docs, inside.select("doc_id", F.xxhash64("key", "block").alias("piece")), width, percent)
+    groups = stored(connected(links), "near-first-groups")
+
+    # Documents that are not in the first one's group by now meet all others of their bucket.
+    group_of = lambda column: groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
+    apart = F.coalesce("doc_id_group", "doc_id") != F.coalesce("first_group", "first")
+    rest = placed.where("blocks > 1").join(group_of("doc_id"), "doc_id", "left").join(group_of("first"), "first", "left").where(apart)
+    rest = stored(rest.select("doc_id", "key", "blocks"), "near-rest")
+    sizes = stored(rest.groupBy("key").agg(_blocks(F.count("*")).alias("rest_blocks")), "near-rest-sizes")
+    own = F.pmod(F.xxhash64("doc_id", "key"), F.col("rest_blocks")).cast("int").alias("rest_block")
+    across = rest.join(sizes, "key").select("doc_id", "key", own, _each("blocks").alias("block")).unionByName(
+        placed.join(sizes, "key").select("doc_id", "key", _each("rest_blocks").alias("rest_block"), "block")
+    )
+    more = _links(docs, across.select("doc_id", F.xxhash64("key", "rest_block", "block").alias("piece")), width, percent)
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more)
 
 
 def connected(links: DataFrame) -> DataFrame:

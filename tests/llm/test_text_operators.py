@@ -51,7 +51,9 @@ def test_dropping_exact_copies_keeps_all_columns(spark):
     assert exact_duplicates.drop_exact_copies(docs.limit(0), exact_duplicates.new_index(spark)).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 2])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     texts = [None, "", "one two", "ONE two"]
     for seed in range(12):
         words = prose(seed, 80).split()
