@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.storage import read_corpus, stored, text_udf
@@ -116,27 +116,37 @@ def _scan(texts: pa.Array) -> pa.Array:
     return pa.array(rows, _FOUND)
 
 
+def _confidences(scores: DataFrame) -> DataFrame:
+    """(pattern, confidence, seeds) from scored edges (pattern, instance, seed, score)."""
+    confidence = F.sum("score") / (F.count("*") + DOUBT)
+    return stored(scores.groupBy("pattern").agg(confidence.alias("confidence"), F.count_if("seed").alias("seeds")), "identifier-patterns")
+
+
+def _scores(edges: DataFrame, patterns: DataFrame) -> DataFrame:
+    """`edges` with scores: 1 for seeds, else the best confidence among the instance's other patterns."""
+    known = edges.where(~F.col("seed")).join(patterns.where("confidence > 0").select("pattern", "confidence"), "pattern")
+    place = F.row_number().over(Window.partitionBy("instance").orderBy(F.desc("confidence"), "pattern"))
+    at = lambda n, column: F.max(F.when(F.col("place") == n, F.col(column)))
+    best = known.withColumn("place", place).where("place <= 2").groupBy("instance").agg(
+        at(1, "pattern").alias("best_pattern"), at(1, "confidence").alias("best"), at(2, "confidence").alias("second")
+    )
+    other = F.when(F.col("pattern") == F.col("best_pattern"), F.col("second")).otherwise(F.col("best"))
+    score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce(other, F.lit(0.0)))
+    return edges.join(stored(best, "identifier-scores"), "instance", "left").select("pattern", "instance", "seed", score.alias("score"))
+
+
 def trusted_patterns(occurrences: DataFrame) -> DataFrame:
     """Patterns whose instances are personal data, from occurrences (pattern, instance, seed).
 
     Confidence goes back and forth over the edges: a pattern has the mean score
     of its instances, and an instance that is no seed has the best confidence
-    of the patterns it occurs in.
+    of the other patterns it occurs in.  So no pattern vouches for itself.
     """
     digest = F.xxhash64("instance").alias("instance")
     edges = stored(occurrences.groupBy("pattern", digest).agg(F.max("seed").alias("seed")), "identifier-edges")
-    scores = edges.select("pattern", "instance", "seed", F.col("seed").cast("double").alias("score"))
-    for _ in range(ROUNDS):
-        patterns = stored(
-            scores.groupBy("pattern").agg(
-                (F.sum("score") / (F.count("*") + DOUBT)).alias("confidence"), F.sum(F.col("seed").cast("long")).alias("seeds")
-            ),
-            "identifier-patterns",
-        )
-        best = edges.where(~F.col("seed")).join(patterns, "pattern").groupBy("instance").agg(F.max("confidence").alias("best"))
-        scores = edges.join(stored(best, "identifier-scores"), "instance", "left").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")
-        )
+    patterns = _confidences(edges.withColumn("score", F.col("seed").cast("double")))
+    for _ in range(ROUNDS - 1):
+        patterns = _confidences(_scores(edges, patterns))
     return patterns.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("seeds") >= MIN_SEEDS)).select("pattern")
 
 

@@ -206,3 +206,14 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     assert [texts[36][s.start : s.end] for s in rows[36].found] == ["user#4471"]
     kinds = [[(s.kind, texts[i][s.start : s.end]) for s in rows[i].spans] for i in (37, 38, 39, 40, 41, 42)]
     assert kinds == [[("ip", "10.0.0.1")], [("card", "4111 1111 1111 1111")], [("phone", "+1 (555) 010-9999")], [], [], []]
+
+
+def test_contexts_do_not_vouch_for_themselves(spark):
+    # Made-up personal data.
+    mails = lambda context, n: [f"{context} {context[0]}{i}@mail.example.com" for i in range(n)]
+    texts = mails("reach me", 5) + [f"reach me 100{i}" for i in range(3)]
+    assert not any(r.found for r in personal_data.personal_data(documents(spark, texts)).collect())
+    # The same numbers count once another context gives them away.
+    texts += mails("write to", 40) + [f"write to 100{i}" for i in range(3)]
+    rows = personal_data.personal_data(documents(spark, texts)).collect()
+    assert sorted(r.doc_id for r in rows if r.found) == [5, 6, 7, 48, 49, 50]
