@@ -1,11 +1,15 @@
 """Personal data in texts: fixed formats, and identifiers found by bootstrapping their contexts.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have formats of
-their own.  They are the seeds for what has none.  Every token that could be
-an identifier is an instance, and the two words before it are its pattern.
+their own.  They are the seeds for what has none.  Every other word is an
+instance too, and the two words before an instance are its pattern.
 Seeds lend confidence to the patterns they occur in, patterns to their other
 instances, and so on for a few rounds over the graph of all documents.
-Instances in patterns of high confidence and support are reported as `other`.
+Instances in patterns of high confidence and support are reported as `other`,
+with or without digits.
+
+The graph has about as many edges as the texts have words.  It is built only if
+bounds from the patterns with seeds leave open which of them are trusted.
 
 Offsets count characters and ends are exclusive.  Null texts count as empty.
 """
@@ -13,13 +17,16 @@ Offsets count characters and ends are exclusive.  Null texts count as empty.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.storage import read_corpus, stored, text_udf
+from reelstats.llm.storage import read_corpus, set_text_batches, stored, text_udf
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "other"
@@ -29,6 +36,9 @@ MIN_CONFIDENCE = 0.8
 MIN_SEEDS = 5
 #: Instances that every pattern is taken to have had besides, none of them personal.
 DOUBT = 1
+#: Words that are handed to Spark at a time, give or take one text.
+_ROWS = 100_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # A match can only begin where a run of its first characters begins, which the look-behinds say outright.
 # So no run is searched again from each of its characters, and long runs cost linear time.
@@ -37,7 +47,7 @@ _NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CANDIDATE = re.compile(r"(?<!\S)\S*?[0-9]\S*")
+_WORD = re.compile(r"\S+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -76,44 +86,75 @@ def fixed_format_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _context(text: str, start: int) -> str | None:
-    """The two words before `start`, lower-cased; None if there are fewer close by."""
-    words = text[max(0, start - 80) : start].lower().split()
-    return " ".join(words[-2:]) if len(words) > 1 else None
+def _hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word)
 
 
-def instances(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """(pattern, instance, start, end, whether it is a seed) of seeds and of other tokens with digits."""
-    found = [(start, end, True) for _, start, end in spans]
-    taken = sorted((start, end) for _, start, end in spans)
-    i = 0
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        while i < len(taken) and taken[i][1] <= start:
-            i += 1
-        if i == len(taken) or taken[i][0] >= end:
-            found.append((start, end, False))
-    return [(p, text[a:b].lower(), a, b, seed) for a, b, seed in found if (p := _context(text, a))]
+def _patterns(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One key for each two words in a row, from their hashes."""
+    return (first * _ODD + second).view(np.int64)
 
 
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-_INSTANCE = pa.struct([("pattern", pa.string()), ("instance", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("seed", pa.bool_())])
-_FOUND = pa.struct([("spans", pa.list_(_SPAN)), ("instances", pa.list_(_INSTANCE))])
-_FOUND_DDL = (
-    "struct<spans: array<struct<kind: string, start: int, end: int>>, "
-    "instances: array<struct<pattern: string, instance: string, start: int, end: int, seed: boolean>>>"
-)
+def seeds(text: str, spans: list[tuple[str, int, int]], words: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns and instances of `spans`; the part of a word before a span counts as a word."""
+    starts, found = [start for start, _ in words], []
+    for _, start, end in spans:
+        at = bisect_right(starts, start) - 1
+        before = [text[a : min(b, start)] for a, b in words[max(0, at - 2) : at + 1] if a < start][-2:]
+        if len(before) == 2:
+            found.append([_hash(part.lower()) for part in (*before, text[start:end])])
+    hashes = np.array(found, np.uint64).reshape(-1, 3)
+    return _patterns(hashes[:, 0], hashes[:, 1]), hashes[:, 2].view(np.int64)
+
+
+def others(text: str, spans: list[tuple[str, int, int]], words: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Patterns, instances and places of the words that no span touches; `words` may be empty if `spans` is."""
+    parts = text.lower().split()
+    hashes = np.fromiter(map(_hash, parts), np.uint64, len(parts))
+    free = np.ones(len(parts), bool)
+    free[:2] = False
+    starts, ends = [start for start, _ in words], [end for _, end in words]
+    for _, start, end in spans:
+        free[bisect_right(ends, start) : bisect_right(starts, end - 1)] = False
+    places = np.flatnonzero(free)
+    return _patterns(hashes[places - 2], hashes[places - 1]), hashes[places].view(np.int64), places
+
+
+def _words(text: str) -> list[tuple[int, int]]:
+    return [match.span() for match in _WORD.finditer(text)]
 
 
-def _scan(texts: pa.Array) -> pa.Array:
-    rows = []
-    for text in texts:
-        text = text.as_py() or ""
-        spans = fixed_format_spans(text)
-        named = [dict(zip(("kind", "start", "end"), span)) for span in spans]
-        around = [dict(zip(("pattern", "instance", "start", "end", "seed"), i)) for i in instances(text, spans)]
-        rows.append({"spans": named, "instances": around})
-    return pa.array(rows, _FOUND)
+def _occurrences(docs: DataFrame, only_seeds: bool) -> DataFrame:
+    """(pattern, instance, seed), all three by hash, for the seeds or for all words of the texts."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            for text in batch["text"]:
+                text = text.as_py() or ""
+                spans = fixed_format_spans(text)
+                words = _words(text) if spans else []
+                if spans:
+                    found.append((*seeds(text, spans, words), True))
+                if not only_seeds:
+                    found.append((*others(text, spans, words)[:2], False))
+                    size += len(found[-1][0])
+                if size > _ROWS:
+                    yield _edge_batch(found)
+                    found, size = [], 0
+            if found:
+                yield _edge_batch(found)
+
+    return docs.select("text").mapInArrow(scan, "pattern long, instance long, seed boolean")
+
+
+def _edge_batch(found: list[tuple[np.ndarray, np.ndarray, bool]]) -> pa.RecordBatch:
+    pattern, instance = (np.concatenate([part[i] for part in found]) for i in (0, 1))
+    seed = np.repeat([part[2] for part in found], [len(part[0]) for part in found])
+    return pa.RecordBatch.from_pydict({"pattern": pattern, "instance": instance, "seed": seed})
+
+
+def _edges(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
 
 
 def _confidences(scores: DataFrame) -> DataFrame:
@@ -135,32 +176,70 @@ def _scores(edges: DataFrame, patterns: DataFrame) -> DataFrame:
     return edges.join(stored(best, "identifier-scores"), "instance", "left").select("pattern", "instance", "seed", score.alias("score"))
 
 
-def trusted_patterns(occurrences: DataFrame) -> DataFrame:
-    """Patterns whose instances are personal data, from occurrences (pattern, instance, seed).
+def _bounded(sizes: DataFrame) -> DataFrame:
+    """`sizes` (pattern, n, seeds) with the least and the most confidence that the rounds can give.
+
+    No instance scores more than the best pattern of the round before.
+    """
+    most = lambda ceiling: (F.col("seeds") + (F.col("n") - F.col("seeds")) * F.lit(ceiling)) / (F.col("n") + DOUBT)
+    ceiling = 0.0
+    for _ in range(ROUNDS - 1):
+        ceiling = max(ceiling, sizes.agg(F.max(most(ceiling))).first()[0] or 0.0)
+    return sizes.select("pattern", "seeds", most(0.0).alias("least"), most(ceiling).alias("most"))
+
+
+def trusted_patterns(docs: DataFrame) -> DataFrame:
+    """Patterns whose instances are personal data.
 
     Confidence goes back and forth over the edges: a pattern has the mean score
     of its instances, and an instance that is no seed has the best confidence
     of the other patterns it occurs in.  So no pattern vouches for itself.
     """
-    digest = F.xxhash64("instance").alias("instance")
-    edges = stored(occurrences.groupBy("pattern", digest).agg(F.max("seed").alias("seed")), "identifier-edges")
+    seeded = stored(_occurrences(docs, only_seeds=True).select("pattern").distinct(), "identifier-seeded")
+    near = _edges(_occurrences(docs, only_seeds=False).join(seeded, "pattern", "left_semi"))
+    sizes = stored(near.groupBy("pattern").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds")), "identifier-sizes")
+    able = _bounded(sizes).where((F.col("seeds") >= MIN_SEEDS) & (F.col("most") >= MIN_CONFIDENCE))
+    if able.where(F.col("least") < MIN_CONFIDENCE).isEmpty():
+        return able.select("pattern")
+
+    edges = stored(_edges(_occurrences(docs, only_seeds=False)), "identifier-edges")
     patterns = _confidences(edges.withColumn("score", F.col("seed").cast("double")))
     for _ in range(ROUNDS - 1):
         patterns = _confidences(_scores(edges, patterns))
     return patterns.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("seeds") >= MIN_SEEDS)).select("pattern")
 
 
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_FOUND = pa.struct([("spans", pa.list_(_SPAN)), ("found", pa.list_(_SPAN))])
+_SPANS_DDL = "array<struct<kind: string, start: int, end: int>>"
+
+
+def _finder(spark: SparkSession, trusted: np.ndarray):
+    named = lambda spans: [dict(zip(("kind", "start", "end"), span)) for span in spans]
+
+    def find(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts:
+            text = text.as_py() or ""
+            spans, found = fixed_format_spans(text), []
+            if len(trusted):
+                words = _words(text)
+                patterns, _, places = others(text, spans, words)
+                at = np.minimum(np.searchsorted(trusted, patterns), len(trusted) - 1)
+                found = [(FOUND, *words[i]) for i in places[trusted[at] == patterns]]
+            rows.append({"spans": named(spans), "found": named(found)})
+        return pa.array(rows, _FOUND)
+
+    return text_udf(spark, find, f"struct<spans: {_SPANS_DDL}, found: {_SPANS_DDL}>")
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, spans (fixed formats) and found (spans that contexts gave away)."""
-    scan = text_udf(docs.sparkSession, _scan, _FOUND_DDL)
-    scanned = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", scan("text").alias("s")).select("row", "doc_id", "s.*")
-    scanned = stored(scanned, "identifier-scan")
-    occurrences = scanned.select("row", F.explode("instances").alias("i")).select("row", "i.*")
-    trusted = stored(trusted_patterns(occurrences), "identifier-trusted")
-    span = F.struct(F.lit(FOUND).alias("kind"), "start", "end")
-    found = occurrences.where(~F.col("seed")).join(trusted, "pattern").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found"))
-    none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
-    return scanned.join(stored(found, "identifier-found"), "row", "left").select("doc_id", "spans", F.coalesce("found", none).alias("found"))
+    set_text_batches(docs.sparkSession)
+    # Eight bytes for each trusted pattern, which has several seeds of its own.
+    trusted = np.sort(trusted_patterns(docs).toArrow()["pattern"].to_numpy())
+    find = _finder(docs.sparkSession, trusted)
+    return docs.select("doc_id", find("text").alias("s")).select("doc_id", "s.*")
 
 
 def _written(spans: Column) -> Column:

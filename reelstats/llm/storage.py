@@ -32,12 +32,13 @@ TEXTS_PER_BATCH = 500
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def text_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str):
-    """An Arrow function over texts.
-
-    Spark sizes Arrow batches for short rows.  Unless the session has a smaller
-    batch already, this lowers its setting, so that workers stay small.
-    """
+def set_text_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches, which are sized for short rows, unless they are as small already."""
     if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= TEXTS_PER_BATCH:
         spark.conf.set(_BATCH_SETTING, TEXTS_PER_BATCH)
+
+
+def text_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str):
+    """An Arrow function over texts, in batches that keep workers small."""
+    set_text_batches(spark)
     return F.arrow_udf(function, returns)

@@ -217,3 +217,24 @@ def test_contexts_do_not_vouch_for_themselves(spark):
     texts += mails("write to", 40) + [f"write to 100{i}" for i in range(3)]
     rows = personal_data.personal_data(documents(spark, texts)).collect()
     assert sorted(r.doc_id for r in rows if r.found) == [5, 6, 7, 48, 49, 50]
+
+
+def test_contexts_count_all_words_and_reveal_identifiers_without_digits(spark):
+    # Made-up personal data.
+    mails = lambda context, n: [f"{context} {context[0]}{i}@mail.example.com" for i in range(n)]
+    texts = mails("reach me", 40) + ["Reach  me jane_doe now", "reach me jane@localhost"]
+    texts += mails("and the", 5) + [f"and the {word}" for word in WORDS] + ["and the 1984"]
+    rows = personal_data.personal_data(documents(spark, texts)).collect()
+    found = [(r.doc_id, texts[r.doc_id][s.start : s.end]) for r in rows for s in r.found]
+    assert sorted(found) == [(40, "jane_doe"), (41, "jane@localhost")]
+
+
+def test_bounds_on_contexts_decide_as_the_whole_graph_does(spark, monkeypatch):
+    # Made-up personal data.
+    texts = [f"reach me r{i}@mail.example.com" for i in range(8)] + ["reach me jane_doe"] + [prose(i, 50) for i in range(9)]
+    for extra in ([], ["reach me 1", "reach me 2"]):
+        docs = documents(spark, texts + extra)
+        short = personal_data.trusted_patterns(docs).collect()
+        with monkeypatch.context() as patch:
+            patch.setattr(personal_data, "_bounded", lambda sizes: sizes.select("pattern", "seeds", F.lit(0.0).alias("least"), F.lit(1.0).alias("most")))
+            assert personal_data.trusted_patterns(docs).collect() == short
