@@ -19,9 +19,9 @@ least `PERCENT` hundredths of the union, and groups are what links connect.
 With 16 bands of 4 values, a pair at the threshold is missed about once in
 130,000 times.
 
-Texts without words have an empty set and are linked with nothing.  Rows that
-share a `doc_id` count as one document.  Rows without an id are linked with
-nothing and stay.
+Texts without words have an empty set and are linked with nothing.  Groups are
+told by `doc_id`: rows that share one count as one document, and rows without
+one are linked with nothing.  `drop_near_duplicates` compares those rows too.
 """
 
 from __future__ import annotations
@@ -232,13 +232,22 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 24) -> DataFrame:
-    """One document of each near-duplicate group, with all columns.
+    """One document of each near-duplicate group, with all columns: the one with the smallest `doc_id`.
+
+    Rows are told apart by stored numbers of their own, so rows without an id
+    and rows that share one are compared like all others.
 
     Unless told otherwise, shingles have five words and similar means 0.8 or
     more.  The lower threshold takes more bands to find as many pairs.
     """
-    dropped = near_duplicate_groups(docs, width, percent, bands).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-dropped"), "doc_id", "left_anti")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "near-numbered")
+    texts = numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+    groups = near_duplicate_groups(texts, width, percent, bands).select(F.col("doc_id").alias("row"), "component_id")
+    members = stored(groups.join(numbered.select("row", F.col("doc.doc_id").alias("id")), "row"), "near-members")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))["row"]
+    stays = members.groupBy("component_id").agg(first.alias("stays"), F.count("*").alias("n")).where("n > 1")
+    dropped = members.join(stored(stays, "near-stays"), "component_id").where("row <> stays").select("row")
+    return numbered.join(stored(dropped, "near-dropped"), "row", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_near_copies_of_odd_rows(docs):
     assert len(rows) == 9
     assert {(r.doc_id, r.component_id) for r in rows} == {(None, None), *((i, 3 if i == 4 else i) for i in range(7))}
     left = near_duplicates.drop_near_duplicates(docs)
-    assert left.columns == docs.columns and left.count() == 8
+    assert left.columns == docs.columns and left.count() == 7
 
 
 def test_mix_of_odd_rows(docs):

@@ -238,3 +238,14 @@ def test_bounds_on_contexts_decide_as_the_whole_graph_does(spark, monkeypatch):
         with monkeypatch.context() as patch:
             patch.setattr(personal_data, "_bounded", lambda sizes: sizes.select("pattern", "seeds", F.lit(0.0).alias("least"), F.lit(1.0).alias("most")))
             assert personal_data.trusted_patterns(docs).collect() == short
+
+
+def test_near_copies_without_or_with_the_same_id_leave_one_row(spark):
+    copies = [prose(1, 200) + f" end{i}" for i in range(4)]
+    rows = [(None, copies[0]), (None, copies[1]), (7, copies[2]), (7, copies[3]), (7, prose(2, 200)), (None, prose(3, 200)), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, text, "s", 0, "own", "own") for i, text in rows], DOCS)
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in left.collect()]
+    assert len(kept) == 5 and sum(text in copies for _, text in kept) == 1
+    assert set(kept) >= {(7, rows[4][1]), (None, rows[5][1]), (None, None)} and any(i == 7 and text in copies for i, text in kept)
