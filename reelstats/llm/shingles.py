@@ -28,17 +28,25 @@ def _permute(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each `width` consecutive words, given the words' hashes."""
+    n = max(0, len(words) - width + 1)
+    combined = np.zeros(n, np.uint64)
+    for i in range(width):
+        combined = _permute(combined + words[i : i + n] + _GOLDEN)
+    return combined
+
+
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """The sorted distinct shingle hashes of `text`."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = max(1, len(words) - width + 1)
-    combined = np.zeros(n, np.uint64)
-    for i in range(min(width, len(words))):
-        combined = _permute(combined + hashes[i : i + n] + _GOLDEN)
-    return np.unique(combined)
+    return np.unique(gram_hashes(word_hashes(words), min(width, len(words))))
 
 
 def circulant_signature(shingles: np.ndarray, length: int) -> np.ndarray:
