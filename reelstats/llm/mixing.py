@@ -1,10 +1,12 @@
 """Mixing sources to target weights with Pareto order sampling.
 
 Each source gets a target in words from the sources' weights.  Every document
-first enters as many whole times as its expected number of copies allows.  The
-remaining fraction is its inclusion probability p for one copy more: documents
-are ranked by the odds of a random number over the odds of p, and the lowest
-ranks are taken until the source's target is reached.
+first enters as many whole times as its source's target allows.  The remaining
+fraction is the inclusion probability of one copy more for a document of the
+source's mean length.  Shorter documents have higher odds, up to twice as high,
+and longer ones lower odds, so that a few long documents don't make up what is
+left of a target.  Documents are ranked by the odds of a random number over
+their inclusion odds, and the lowest ranks are taken until the target is met.
 
 The cut in this order is found from histograms of the ranks, not by sorting a
 source, so a source that holds most of the corpus is no bottleneck.  What each
@@ -47,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     in_order = everything.orderBy(F.col("source").asc_nulls_last())
     from_fullest = everything.orderBy("full_at", F.col("source").asc_nulls_last())
     sources = (
-        sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
         .withColumn("turn", (F.row_number().over(in_order) - 1) % len(weights))
         .withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), (F.col("turn") + 1).cast("int")))
         .withColumn("capacity", F.col("source_size") * float(max_copies))
@@ -59,13 +61,19 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return (
         sources.withColumn("level", left / F.sum("weight").over(onwards))
         .withColumn("level", F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything))
-        .select("source", "source_size", F.least("capacity", F.coalesce(F.col("weight") * F.col("level"), "capacity")).alias("target"))
+        .select("source", "source_size", "mean_size", F.least("capacity", F.coalesce(F.col("weight") * F.col("level"), "capacity")).alias("target"))
     )
 
 
-def _rank(chance: Column, random: Column) -> Column:
+def inclusion_odds_factor(size: Column, mean_size: Column) -> Column:
+    """What a document's length does to its inclusion odds: 1 at the source's mean, at most 2, falling towards 0."""
+    return F.coalesce(F.try_divide(2 * mean_size, mean_size + size), F.lit(1.0))
+
+
+def _rank(random: Column) -> Column:
     """Random odds over inclusion odds, brought from 0..infinity to a whole number below 2**48."""
-    out, into = random * (1 - chance), (1 - random) * chance
+    out = random * (1 - F.col("chance"))
+    into = (1 - random) * F.col("chance") * inclusion_odds_factor(F.col("size"), F.col("mean_size"))
     return F.least((out / (out + into) * float(2**_RANK_BITS)).cast("long"), F.lit(2**_RANK_BITS - 1))
 
 
@@ -126,8 +134,8 @@ def mixing_plan(
         table = table.withColumnRenamed("source", "of")
         return rows.join(table, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
-    partly = rates.where("chance > 0").select("source", "chance", "missing")
-    ranked = with_rates(sizes, partly).where("chance > 0").select("source", "size", _rank(F.col("chance"), random).alias("rank"))
+    partly = rates.where("chance > 0").select("source", "chance", "mean_size", "missing")
+    ranked = with_rates(sizes, partly).where("chance > 0").select("source", "size", _rank(random).alias("rank"))
     ranked = stored(ranked, "mixing-ranks")
     cuts = _cuts(ranked, partly)
     # The document beyond the cut that fills the gap best, if it brings the source closer to its target.
@@ -139,7 +147,7 @@ def mixing_plan(
     )
     rates = stored(with_rates(with_rates(rates, cuts), fill), "mixing-sources")
 
-    rank = _rank(F.col("chance"), random)
+    rank = _rank(random)
     taken_again = (F.col("chance") > 0) & (F.col("cut").isNull() | (rank < F.col("cut")) | F.coalesce(rank == F.col("extra"), F.lit(False)))
     planned = with_rates(measured([F.struct("*").alias("doc")]), rates)
     copies = F.col("whole") + F.when(taken_again, 1).otherwise(0)

@@ -6,15 +6,19 @@ least `PERCENT` hundredths of the union, and groups are what links connect.
 1. One pass over the texts gives each document's set size, a digest of the set
    and one key per band of its MinHash signature.
 2. Documents with equal sets form a class, which goes on as its smallest id.
-3. Classes that share a band key are candidates.  Buckets of equal members are
-   taken once.  A large bucket is cut into blocks, which are pieces of work of
-   bounded size, so no bucket is capped or held by one task.
-4. Each piece compares the full sets of its documents and returns the links
+3. Classes that share a band key are candidates.  Documents of large buckets
+   are first held against what most of them have in common, their core.  That
+   links those close to it and leaves the others only partners with which they
+   share a rare difference from the core (see `around_cores`).  So a large
+   family takes linear work, whether its members are just above or just below
+   the threshold.
+4. Buckets of equal members are taken once.  A bucket that is still large is
+   cut into blocks, which are pieces of work of bounded size, so no bucket is
+   capped or held by one task.  Only documents outside the group of the
+   bucket's first one are compared with those of all other blocks.
+5. Each piece compares the full sets of its documents and returns the links
    that connect them, never all its pairs.
-5. Repeated joins contract the links to groups, each named by its smallest id.
-6. In a large bucket, links inside the group of its first document would add
-   nothing.  Only documents outside this group are compared with those of all
-   other blocks, so a large group of near copies takes linear work.
+6. Repeated joins contract the links to groups, each named by its smallest id.
 
 With 16 bands of 4 values, a pair at the threshold is missed about once in
 130,000 times.
@@ -31,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.shingles import band_keys, circulant_signature, shingle_set
@@ -64,8 +68,11 @@ def _signer(spark: SparkSession, width: int, bands: int, rows: int):
     return text_udf(spark, sign, "struct<n_shingles: long, set_digest: binary, bands: array<long>>")
 
 
-def _shingler(spark: SparkSession, width: int):
-    return text_udf(spark, lambda texts: pa.array((shingle_set(t.as_py(), width).tobytes() for t in texts), pa.binary()), "binary")
+def _shingler(spark: SparkSession, width: int, returns: str = "binary"):
+    """Shingle sets as packed bytes, or as arrays for Spark's own functions."""
+    packed = returns == "binary"
+    sets = lambda texts: [shingles.tobytes() if packed else shingles.view(np.int64) for shingles in (shingle_set(t.as_py(), width) for t in texts)]
+    return text_udf(spark, lambda texts: pa.array(sets(texts), pa.binary() if packed else pa.list_(pa.int64())), returns)
 
 
 def linked_documents(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -144,9 +151,77 @@ def _blocks(count: Column) -> Column:
     return F.ceil(count / BLOCK).cast("int")
 
 
+def around_cores(docs: DataFrame, members: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Replace large buckets of `members` (doc_id, key) by small ones; returns the new members and links (a, b) found on the way.
+
+    Large buckets that share documents form a family.  Its core C holds the
+    shingles that more than half of its documents have.  Documents x and y are
+    linked if and only if
+
+        (100 + percent) * |x ^ y| <= (100 - percent) * (|x| + |y|)
+
+    where ^ is the symmetric difference.  With the differences Dx = x ^ C and
+    Dy = y ^ C, |x ^ y| is |Dx| + |Dy| - 2 |Dx & Dy|.  So with
+    excess(x) = (100 + percent) * |Dx| - (100 - percent) * |x|:
+
+    - If excess(x) + excess(y) <= 0, the two are linked.  The document with the
+      least excess is then linked with both, so its links stand for all these.
+    - Otherwise a link takes at least (excess(x) + excess(y)) / (2 * (100 + percent))
+      common differences.  If k differences out of n must be common, one of the
+      rarest n - k + 1 is.  Differences of only one document can't be.
+    """
+    counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"))
+    large = stored(counts.where(F.col("n") > BLOCK).select("key", "a"), "near-large")
+    if large.isEmpty():
+        return members, docs.sparkSession.createDataFrame([], "a long, b long")
+    together = members.join(large, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
+    families = stored(connected(stored(together, "near-family-edges")), "near-families")
+    families = families.unionByName(families.select("component").distinct().select(F.col("component").alias("node"), "component"))
+    families = stored(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "near-families")
+
+    texts = docs.select("doc_id", "text").join(families, "doc_id")
+    sets = stored(texts.select("family", "doc_id", _shingler(docs.sparkSession, width, "array<long>")("text").alias("shingles"), F.monotonically_increasing_id().alias("row")), "near-family-sets")
+    sizes = sets.groupBy("family").agg(F.count("*").alias("documents"))
+    having = sets.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").agg(F.count("*").alias("n"))
+    core = having.join(sizes, "family").where("2 * n > documents").groupBy("family").agg(F.collect_list("shingle").alias("core"))
+    unlike = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
+    compared = sets.join(stored(core, "near-cores"), "family", "left").withColumn("core", F.coalesce("core", F.array().cast("array<long>")))
+    compared = compared.select("family", "doc_id", "row", F.size("shingles").cast("long").alias("size"), unlike.alias("differences"))
+    whole, rest = 100 + percent, 100 - percent
+    excess = whole * F.size("differences") - rest * F.col("size")
+    compared = stored(compared.withColumn("excess", excess), "near-differences")
+
+    nearest = compared.groupBy("family").agg(F.min(F.struct("excess", "doc_id")).alias("nearest"))
+    nearest = stored(nearest.select("family", F.col("nearest.excess").alias("least"), F.col("nearest.doc_id").alias("centre")), "near-centres")
+    placed = compared.join(nearest, "family").withColumn("outside", F.col("excess") + F.col("least") > 0)
+    links = placed.where("not outside and doc_id <> centre").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
+
+    # Partners of a document inside are outside; those of one outside may be anywhere.
+    outer = stored(placed.where("outside").groupBy("family").agg(F.min("excess").alias("least_outside")), "near-outer")
+    placed = placed.join(outer, "family")
+    common = lambda other: F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col(other)) / (2 * whole)))
+    reach = lambda other: F.size("differences") - common(other) + 1
+    placed = placed.select(
+        "family", "doc_id", "row", "outside", F.size("differences").alias("n"), reach("least_outside").alias("near"),
+        F.when(F.col("outside"), reach("least")).otherwise(reach("least_outside")).alias("far"), F.explode("differences").alias("difference"),
+    ).where("far > 0")
+    holders = placed.groupBy("family", "difference").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = stored(placed.join(holders, ["family", "difference"]), "near-shared-differences")
+    own = Window.partitionBy("row")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "difference"))
+    reached = shared.withColumn("place", place).where("place <= far")
+    key = F.xxhash64(F.lit("difference"), "family", "difference").alias("key")
+    reached = stored(reached.select("doc_id", key, "outside", (F.col("place") <= F.col("near")).alias("near")), "near-reached")
+    useful = reached.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("outside").alias("outside"), F.bool_or("near").alias("near"))
+    closer = reached.join(useful.where("n > 1 and outside and near").select("key"), "key").select("doc_id", "key")
+    small = members.join(large, "key", "left_anti").select("doc_id", "key")
+    return small.unionByName(closer), links
+
+
 def near_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) between classes (doc_id, bands), enough of them to connect each group."""
-    members = classes.select("doc_id", F.explode("bands").alias("key"))
+    members, central = around_cores(docs, classes.select("doc_id", F.explode("bands").alias("key")), width, percent)
+    central = stored(central, "near-central-links")
     mark = F.xxhash64("doc_id")
     buckets = (
         members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(mark).alias("mark"))
@@ -175,7 +250,7 @@ def near_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) ->
         placed.join(sizes, "key").select("doc_id", "key", _each("rest_blocks").alias("rest_block"), "block")
     )
     more = _links(docs, across.select("doc_id", F.xxhash64("key", "rest_block", "block").alias("piece")), width, percent)
-    return groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more)
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more).unionByName(central)
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -84,6 +84,46 @@ def test_a_bucket_of_many_blocks_finds_the_links_of_all_its_members(spark, monke
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most_changed", [4, 9])
+def test_large_families_equal_brute_force_without_comparing_all_pairs(spark, monkeypatch, most_changed):
+    """Copies of one text with up to a few changed words lie on both sides of the threshold."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    compared, links = [], near_duplicates._links
+
+    def counted(docs, pieces, *options):
+        compared.append(pieces.count())
+        return links(docs, pieces, *options)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    words = [f"word{i}" for i in range(4000)]
+
+    def family(size):
+        rng = random.Random(size)
+        base, texts = rng.choices(words, k=120), []
+        for _ in range(size):
+            copy = list(base)
+            for place in rng.sample(range(120), rng.randint(most_changed // 2, most_changed)):
+                copy[place] = rng.choice(words)
+            texts.append(" ".join(copy))
+        return texts
+
+    def groups(texts):
+        sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+        group = list(range(len(texts)))
+        for i, j in itertools.combinations(range(len(texts)), 2):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+        return group
+
+    for size in (300, 1200):
+        texts = family(size)
+        found = near_duplicates.near_duplicate_groups(documents(spark, texts).repartition(4)).select("doc_id", "component_id").collect()
+        assert [r.component_id for r in sorted(found)] == groups(texts)
+        assert sum(compared) <= near_duplicates.BANDS * size
+        compared.clear()
+
+
 def test_links_of_a_long_chain_become_one_component(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in near_duplicates.connected(chain).collect()} == {0}
