@@ -111,7 +111,7 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = N
     rows = stored(rows.select(F.col("digest").alias("same"), F.col("doc_id").alias("of"), "kept"), "digest-decided")
     marked = docs.select(F.struct("*").alias("doc"), F.col("doc_id"), text_digest(F.col("text")).alias("digest"))
     same = (F.col("digest") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("of"))
-    staying = marked.join(rows, same, "left_anti").select("doc.*")
+    staying = marked.join(rows.hint("merge"), same, "left_anti").select("doc.*")  # copies grow with the corpus
     repeated = rows.where("kept")
     if repeated.isEmpty():
         return staying
