@@ -13,6 +13,7 @@ from reelstats.plans import (
     contrasts,
     counts,
     deliveries,
+    history,
     jobs,
     liked_together,
     prediction,
@@ -24,6 +25,8 @@ from reelstats.plans import (
     reports,
     scores,
     shares,
+    similar_titles,
+    weighting,
 )
 from reelstats.sources import rating_lines
 from reelstats.streaming import queries
@@ -110,6 +113,11 @@ _TABLE_QUERIES = [
     audience.taste_segments,
     recommendations.recommend_movies_per_user,
     liked_together.movies_liked_together,
+    history.rating_with_prior_mean,
+    history.rating_sessions,
+    history.reception_change_points,
+    similar_titles.similar_titles,
+    weighting.raked_vote_shares,
 ]
 
 _JOBS = [
@@ -130,6 +138,7 @@ _JOBS = [
     deliveries.run_rating_events_job,
     scores.run_merge_duplicate_movies_job,
     audience.run_signup_cohort_activity,
+    audience.run_rater_survival,
 ]
 
 _STREAMS = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.titles import split_genres
@@ -12,6 +12,8 @@ from reelstats.plans.relations import MIN_GROUP_SUPPORT
 from reelstats.tables import RatingTables, read_table, reads_tables
 
 SECONDS_PER_DAY = 86_400
+#: Days without a rating after which a user counts as gone.
+QUIET_DAYS = 180
 
 
 def _month(seconds: str) -> Column:
@@ -29,7 +31,7 @@ def signup_cohort_activity(registrations: DataFrame, ratings: DataFrame) -> Data
     """
     signups = registrations.where(F.col("registered_at").isNotNull()).select(
         "user_id", "registered_at", _month("registered_at").alias("cohort_month")
-    )
+    ).distinct()
     sizes = signups.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("users"))
     timed = ratings.where(F.col("user_id").isNotNull() & F.col("rated_at").isNotNull())
     months = timed.groupBy("user_id", _month("rated_at").alias("month")).agg(F.max("rated_at").alias("last_rated_at"))
@@ -50,6 +52,35 @@ def run_signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return signup_cohort_activity(read_table(spark, data_dir, "registrations"), read_table(spark, data_dir, "ratings"))
 
 
+def rater_survival(registrations: DataFrame, ratings: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
+    """Share of users who still rate n months of 30 days after registering (a Kaplan-Meier estimate).
+
+    A user is followed from the registration to the last rating after it.
+    Users whose last activity lies more than `quiet_days` before the newest
+    rating have stopped.  The others may yet return: they count as at risk for
+    as long as they were followed, and never as lost.
+
+    Only a user's newest rating matters: if it isn't after the registration,
+    none is.  What is summed up in order is one row per month.
+    """
+    newest = ratings.agg(F.max("rated_at")).scalar()
+    last = ratings.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("rated_at").alias("last_rated_at"))
+    users = registrations.where(F.col("registered_at").isNotNull()).select("user_id", "registered_at").distinct().join(last, "user_id", "left")
+    seen = F.greatest("registered_at", "last_rated_at")
+    month = F.floor((seen - F.col("registered_at")) / (30 * SECONDS_PER_DAY))
+    stopped = F.count_if(newest - seen > quiet_days * SECONDS_PER_DAY)
+    months = users.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("users"), stopped.alias("stopped"))
+    in_order = Window.orderBy("month")
+    counted = months.withColumn("at_risk", F.sum("users").over(in_order.rowsBetween(0, Window.unboundedFollowing)))
+    surviving = F.product(1 - F.col("stopped") / F.col("at_risk")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return counted.select("month", "at_risk", "stopped", surviving.alias("surviving"))
+
+
+def run_rater_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival of the registered users of `data_dir` as raters."""
+    return rater_survival(read_table(spark, data_dir, "registrations"), read_table(spark, data_dir, "ratings"))
+
+
 def genre_profiles(t: RatingTables, min_count: int = MIN_GROUP_SUPPORT) -> DataFrame:
     """`user_id, profile`: each genre's share of the user's ratings, for users with at least `min_count` of them.
 
@@ -90,7 +121,7 @@ def taste_segments(t: RatingTables, k: int = 8, seed: int = 42, attempts: int =
 
 
 SIGNUP_COHORT_ACTIVITY_SQL = """
-WITH s AS (SELECT user_id, registered_at, CAST(date_trunc('month', to_timestamp(registered_at) AT TIME ZONE 'UTC') AS DATE) AS cohort_month
+WITH s AS (SELECT DISTINCT user_id, registered_at, CAST(date_trunc('month', to_timestamp(registered_at) AT TIME ZONE 'UTC') AS DATE) AS cohort_month
            FROM registrations WHERE registered_at IS NOT NULL),
 a AS (SELECT DISTINCT cohort_month, user_id,
              date_diff('month', cohort_month, CAST(to_timestamp(rated_at) AT TIME ZONE 'UTC' AS DATE)) AS months_since

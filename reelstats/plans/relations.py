@@ -94,11 +94,10 @@ def ratings_users(t: RatingTables) -> DataFrame:
 def ratings_full(t: RatingTables) -> DataFrame:
     """Supported ratings with rater demographics and the movie's title, year and genres.
 
-    A movie without genre text carries a list with one null genre, the same
-    pieces that `ratings_genres` explodes.
+    A movie without genre text has null genres, one with an empty text has an
+    empty list.
     """
-    movies = parse_movies(t.movies).withColumn("genres", genres_or_null_genre("genres"))
-    return ratings_users(t).join(movies, "movie_id").select(
+    return ratings_users(t).join(parse_movies(t.movies), "movie_id").select(
         "user_id",
         "movie_id",
         "rating",
@@ -211,11 +210,11 @@ ratings_users AS (
     FROM ratings_supported r JOIN users_named u ON r.user_id = u.user_id
 ),
 ratings_full AS (
-    SELECT ru.*, m.title, m.year, coalesce(m.genres, [NULL::VARCHAR]) AS genres
+    SELECT ru.*, m.title, m.year, m.genres
     FROM ratings_users ru JOIN movies_parsed m ON ru.movie_id = m.movie_id
 ),
 ratings_genres AS (
-    SELECT occupation, movie_id, title, year, rating, gender, age, unnest(genres) AS genre
+    SELECT occupation, movie_id, title, year, rating, gender, age, unnest(coalesce(genres, [NULL::VARCHAR])) AS genre
     FROM ratings_full
 )
 """

@@ -11,7 +11,19 @@ import os
 
 import pytest
 
-from reelstats.plans import activity, contrasts, counts, profiles, quality, rankings, relations, reports, shares
+from reelstats.plans import (
+    activity,
+    contrasts,
+    counts,
+    history,
+    profiles,
+    quality,
+    rankings,
+    relations,
+    reports,
+    shares,
+    similar_titles,
+)
 from reelstats.sources import rating_lines
 from reelstats.tables import RatingTables, read_table
 from tests.compare import assert_same_rows, duck
@@ -114,6 +126,9 @@ CASES = {
     "most_divisive_movies": (activity.most_divisive_movies, activity.MOST_DIVISIVE_MOVIES_SQL),
     "rating_hour_profile": (activity.rating_hour_profile, activity.RATING_HOUR_PROFILE_SQL),
     "movie_reception_by_quarter": (activity.movie_reception_by_quarter, activity.MOVIE_RECEPTION_BY_QUARTER_SQL),
+    "rating_with_prior_mean": (history.rating_with_prior_mean, history.RATING_WITH_PRIOR_MEAN_SQL),
+    "rating_sessions": (history.rating_sessions, history.RATING_SESSIONS_SQL),
+    "similar_titles": (similar_titles.similar_titles, similar_titles.SIMILAR_TITLES_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
