@@ -57,13 +57,15 @@ def similar_titles(t: RatingTables, min_similarity: float = MIN_SIMILARITY) -> D
     if min_similarity <= 0.5:
         raise ValueError("names that share half of their pieces or less can't be found")
     named = t.movies.select(compared_name(F.col("raw_title")).alias("name")).where(F.col("name") != "")
-    names = named.groupBy("name").agg(F.count(F.lit(1)).alias("movies")).checkpoint()
-    pairs = _candidates(names.select("name", name_pieces(F.col("name")).alias("pieces")), min_similarity)
-    common, either = (F.size(f(name_pieces(F.col("name_1")), name_pieces(F.col("name_2")))) for f in (F.array_intersect, F.array_union))
-    similar = pairs.withColumn("similarity", common / either).where(F.col("similarity") >= min_similarity)
+    counted = named.groupBy("name").agg(F.count(F.lit(1)).alias("movies"))
+    names = counted.select("name", "movies", name_pieces(F.col("name")).alias("pieces")).checkpoint()
+    pairs = _candidates(names.select("name", "pieces"), min_similarity)
     for i in (1, 2):
-        similar = similar.join(names.select(F.col("name").alias(f"name_{i}"), F.col("movies").alias(f"movies_{i}")), f"name_{i}")
-    return similar.select("name_1", "name_2", "similarity", "movies_1", "movies_2")
+        pairs = pairs.join(names.select(*(F.col(c).alias(f"{c}_{i}") for c in names.columns)), f"name_{i}")
+    common = F.size(F.array_intersect("pieces_1", "pieces_2"))
+    compared = pairs.select("name_1", "name_2", common.alias("common"), (F.size("pieces_1") + F.size("pieces_2")).alias("both"), "movies_1", "movies_2")
+    similarity = F.col("common") / (F.col("both") - F.col("common"))
+    return compared.where(similarity >= min_similarity).select("name_1", "name_2", similarity.alias("similarity"), "movies_1", "movies_2")
 
 
 SIMILAR_TITLES_SQL = r"""
