@@ -5,7 +5,8 @@ and the clean documents that hold it; copies of a document count once.  Its
 score is the log-odds ratio of the two under a Dirichlet prior shaped like the
 words of both, kept where chance cannot explain it among so many words.  A
 word without a score of its own takes that of its longest known beginning, so
-that inflected forms share evidence.  All other words cost a little each.
+that inflected forms share evidence.  Words that lean towards clean documents
+have negative scores and so count against a passage.  All others cost a little.
 
 A linear-time scan then finds all maximal segments of a text: stretches whose
 scores add up to more than any part or extension of them.  Under a clean text
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.labelled import is_held_out, training_sample
-from reelstats.llm.shingles import shingle_set
+from reelstats.llm.shingles import band_keys, circulant_signature, shingle_set
 from reelstats.llm.storage import read_corpus, stored, text_udf
 
 #: Training documents of each class, at most.
@@ -50,6 +51,8 @@ DRIFT = 0.05
 #: A passage counts if a clean text of this length holds fewer such passages than this on average.
 SIGNIFICANT = 0.5
 THRESHOLD = 0.5
+#: MinHash values that two training documents must share to count as copies.
+COPY_VALUES = 3
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -94,8 +97,8 @@ class ToxicityModel:
 def maximal_segments(hits: list[tuple], drift: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (first hit, last hit, sum), in linear time.
 
-    `hits` are (word position, positive score, ...) in order; every other word
-    scores `-drift`.  Segments start and end at hits, so only these are visited.
+    `hits` are (word position, score, ...) in order; every other word scores
+    `-drift`.  Segments start and end at positive hits.
     Each open segment keeps the running sum before it and after it.  A new one
     joins the nearest open segment that started lower, if it also ends higher.
     """
@@ -103,6 +106,9 @@ def maximal_segments(hits: list[tuple], drift: float) -> list[tuple[int, int, fl
     running, next_word = 0.0, 0
     for i, hit in enumerate(hits):
         running -= drift * (hit[0] - next_word)
+        if hit[1] <= 0:
+            running, next_word = running + hit[1], hit[0] + 1
+            continue
         segment = [i, i, running, running + hit[1], -1]
         running, next_word = running + hit[1], hit[0] + 1
         before = len(open_segments) - 1
@@ -126,9 +132,9 @@ def _units(text: str) -> set[str]:
 
 
 def _family(texts: pa.Array) -> pa.Array:
-    """A number that copies of a text mostly share and other texts do not: its smallest shingle hash."""
+    """A number that copies of a text mostly share and other texts do not, from `COPY_VALUES` MinHash values."""
     sets = (shingle_set(text.as_py(), 3) for text in texts)
-    return pa.array((int(s[0].astype("int64")) if len(s) else None for s in sets), pa.int64())
+    return pa.array((int(band_keys(circulant_signature(s, COPY_VALUES), 1)[0]) if len(s) else None for s in sets), pa.int64())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +151,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_scores(counts: list, totals) -> tuple[dict[str, float], float]:
     """Log-odds of the words that stand out, and the decay of segment sums in clean texts."""
     n_toxic, n_clean = totals["toxic"] or 0, totals["clean"] or 0
+    if not n_toxic or not n_clean:
+        return {}, 1e-3
     prior_size = PRIOR_SHARE * (n_toxic + n_clean)
     scores, clean_rates = {}, []
-    toxic_share = n_toxic / max(1, n_toxic + n_clean)
+    toxic_share = n_toxic / (n_toxic + n_clean)
     enough = math.log(max(1, len(counts)) / CHANCE)
     for word, toxic, clean in counts:
         n, prior = toxic + clean, PRIOR_SHARE * (toxic + clean)
-        surprise = toxic * math.log(toxic / (n * toxic_share)) + (clean * math.log(clean / (n * (1 - toxic_share))) if clean else 0)
+        surprise = sum(seen * math.log(seen / (n * share)) for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share)) if seen)
         if surprise > enough:
             ratio = math.log((toxic + prior) / (n_toxic + prior_size - toxic - prior)) - math.log((clean + prior) / (n_clean + prior_size - clean - prior))
             scores[word] = ratio
@@ -196,9 +204,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING
         "toxicity-words",
     )
     totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
-    # Words more frequent among toxic documents; the sample's bound limits how many there can be.
-    leaning = (F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS) & (F.col("toxic") * (totals["clean"] or 0) > F.col("clean") * (totals["toxic"] or 0))
-    scores, decay = _word_scores(counts.where(leaning).collect(), totals)
+    # The sample's bound limits how many words there can be.
+    scores, decay = _word_scores(counts.where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS).collect(), totals)
     # In a clean text of n words every start is a new chance; a drift this small leaves about this share independent.
     model = ToxicityModel(scores, decay, factor=DRIFT * decay)
 
