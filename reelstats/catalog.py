@@ -10,13 +10,16 @@ from reelstats.plans import (
     activity,
     approx,
     audience,
+    certainty,
     contrasts,
+    coordinated,
     counts,
     deliveries,
     history,
     jobs,
     liked_together,
     prediction,
+    preference,
     profiles,
     quality,
     rankings,
@@ -118,6 +121,10 @@ _TABLE_QUERIES = [
     history.reception_change_points,
     similar_titles.similar_titles,
     weighting.raked_vote_shares,
+    preference.preference_ranking,
+    certainty.ranking_confidence,
+    certainty.audience_gap_tests,
+    coordinated.coordinated_raters,
 ]
 
 _JOBS = [
