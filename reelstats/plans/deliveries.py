@@ -62,10 +62,10 @@ def merge_rating_files(ratings: DataFrame, lines: DataFrame, out_dir: str) -> Da
     Writes the current ratings to `<out_dir>/ratings` and the rejected lines,
     with their reasons, to `<out_dir>/quarantine`.
     """
-    before = merge_into(f"{out_dir}/ratings", ratings, merge_current)
+    before = merge_into(f"{out_dir}/ratings", ratings, merge_current, "user_id")
     checked = validate_lines(lines)
     rejected_lines(checked).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    after = merge_into(f"{out_dir}/ratings", accepted_ratings(checked), merge_current)
+    after = merge_into(f"{out_dir}/ratings", accepted_ratings(checked), merge_current, "user_id")
     return movie_changes(before, after)
 
 
@@ -97,7 +97,7 @@ def merge_events(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
 
 def store_rating_events(deliveries: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch of event deliveries into the table at `table_dir` and return it as stored."""
-    return merge_into(table_dir, deliveries, merge_events)
+    return merge_into(table_dir, deliveries, merge_events, "event_id")
 
 
 def column_summary(df: DataFrame, name: str, columns: list[str]) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.ranking import asc_first, desc_last, top_k_per_group
 from reelstats.operators.stats import mean_rating, supported_mean
-from reelstats.plans.quality import RATING_COLUMNS, latest_ratings, merge_latest
+from reelstats.plans.quality import merge_latest
 from reelstats.plans.relations import MIN_GROUP_SUPPORT, MIN_MOVIE_SUPPORT, parse_movies, users_named
 from reelstats.plans.shares import with_total_share
 from reelstats.streaming.publish import run_until_caught_up
 from reelstats.tables import RatingTables
-from reelstats.versions import all_batches, current_snapshot, write_version
+from reelstats.versions import all_batches, current_snapshot, merge_into, merged_table, write_version
 
 SECONDS_PER_DAY = 86_400
 
@@ -126,22 +126,15 @@ def top10_movies_by_occupation_stream(
 def latest_ratings_upsert_stream(stream: DataFrame, t: RatingTables, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Current rating per (user_id, movie_id), upserted into the table batch by batch.
 
-    Each batch is reduced to its latest rows and merged with the table's
-    previous version; the merge is idempotent, so a re-run batch rewrites
-    the same version.
+    A batch rewrites only the parts of the table that hold its users.  It is
+    merged with the versions before its own, so running it again changes nothing.
     """
-    spark = t.spark
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The previous version is read before this batch's version is written,
-        # and a re-run batch never reads its own earlier attempt.
-        previous = current_snapshot(spark, out_dir, before=batch_id)
-        incoming = latest_ratings(batch)
-        merged = incoming if previous is None else merge_latest(previous, incoming)
-        write_version(merged.select(*RATING_COLUMNS), out_dir, batch_id)
+        merge_into(out_dir, batch, merge_latest, "user_id", batch_id)
 
     run_until_caught_up(stream, publish, checkpoint_dir, "append")
-    return current_snapshot(spark, out_dir)
+    return merged_table(t.spark, out_dir, merge_latest(None, t.ratings).schema)
 
 
 def hourly_votes_watermarked_stream(
@@ -164,5 +157,4 @@ def hourly_votes_watermarked_stream(
         write_version(batch, out_dir, batch_id)
 
     run_until_caught_up(hours, publish, checkpoint_dir, "append")
-    published = all_batches(t.spark, out_dir)
-    return published.drop("batch") if published is not None else None
+    return all_batches(t.spark, out_dir)

@@ -37,6 +37,26 @@ def test_merging_ratings_again_changes_nothing(spark, scratch):
         assert normalised(quality.store_latest_ratings(batch, table).collect()) == normalised(first.collect())
 
 
+def test_a_delivery_rewrites_only_the_parts_of_its_users(spark, scratch):
+    table = os.path.join(scratch, "table")
+    quality.store_latest_ratings(ratings_df(spark, [(u, 1, 3) for u in range(200)]), table)
+    later = datetime.datetime(2033, 5, 18)
+    merged = quality.store_latest_ratings(ratings_df(spark, [(7, 1, 5, 2_000_000_000, later), (7, 2, 4)]), table)
+    parts = lambda number: {name for name in os.listdir(f"{table}/batch={number}/try=0") if name.startswith("_part=")}
+    assert len(parts(0)) > 50 and len(parts(1)) == 1
+    assert {(r.user_id, r.movie_id): r.rating for r in merged.collect()} == {(u, 1): 3 for u in range(200)} | {(7, 1): 5, (7, 2): 4}
+
+
+def test_an_unfinished_version_is_written_anew(spark, scratch):
+    table = os.path.join(scratch, "table")
+    write_version(spark.range(3), table, 0)
+    os.makedirs(f"{table}/batch=1/try=0")  # a write that never finished
+    assert newest_version(spark, table) == 0
+    write_version(spark.range(5), table, 1)
+    write_version(spark.range(9), table, 1)  # complete by now, so it stays
+    assert current_snapshot(spark, table).count() == 5
+
+
 def test_events_merge_in_any_order(spark, scratch):
     def event(event_id, rating, minute, user_id=1):
         return event_id, user_id, 7, rating, 1_000, datetime.datetime(2004, 1, 1, 0, minute)
