@@ -15,6 +15,7 @@ from reelstats.plans import (
     coordinated,
     counts,
     deliveries,
+    erasure,
     history,
     jobs,
     liked_together,
@@ -146,6 +147,7 @@ _JOBS = [
     scores.run_merge_duplicate_movies_job,
     audience.run_signup_cohort_activity,
     audience.run_rater_survival,
+    erasure.run_erase_users_job,
 ]
 
 _STREAMS = [
