@@ -171,7 +171,8 @@ def around_cores(docs: DataFrame, members: DataFrame, width: int, percent: int)
       rarest n - k + 1 is.  Differences of only one document can't be.
     """
     counts = members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"))
-    large = stored(counts.where(F.col("n") > BLOCK).select("key", "a"), "near-large")
+    shared_keys = stored(counts.where("n > 1"), "near-shared-keys")
+    large = shared_keys.where(F.col("n") > BLOCK).select("key", "a")
     if large.isEmpty():
         return members, docs.sparkSession.createDataFrame([], "a long, b long")
     together = members.join(large, "key").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
@@ -214,7 +215,8 @@ def around_cores(docs: DataFrame, members: DataFrame, width: int, percent: int)
     reached = stored(reached.select("doc_id", key, "outside", (F.col("place") <= F.col("near")).alias("near")), "near-reached")
     useful = reached.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("outside").alias("outside"), F.bool_or("near").alias("near"))
     closer = reached.join(useful.where("n > 1 and outside and near").select("key"), "key").select("doc_id", "key")
-    small = members.join(large, "key", "left_anti").select("doc_id", "key")
+    # Keys of a single document, which are most, lead to nobody.
+    small = members.join(shared_keys.where(F.col("n") <= BLOCK), "key", "left_semi").select("doc_id", "key")
     return small.unionByName(closer), links
 
 
