@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans import (
     activity,
+    anonymous,
     approx,
     audience,
     certainty,
@@ -33,7 +34,7 @@ from reelstats.plans import (
     weighting,
 )
 from reelstats.sources import rating_lines
-from reelstats.streaming import queries
+from reelstats.streaming import bursts, queries
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -148,6 +149,7 @@ _JOBS = [
     audience.run_signup_cohort_activity,
     audience.run_rater_survival,
     erasure.run_erase_users_job,
+    anonymous.run_anonymous_release_job,
 ]
 
 _STREAMS = [
@@ -157,6 +159,7 @@ _STREAMS = [
     queries.latest_ratings_upsert_stream,
     queries.hourly_votes_watermarked_stream,
     queries.top10_movies_by_occupation_stream,
+    bursts.rating_bursts_stream,
 ]
 
 
