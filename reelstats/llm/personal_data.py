@@ -179,12 +179,14 @@ def _scores(edges: DataFrame, patterns: DataFrame) -> DataFrame:
 def _bounded(sizes: DataFrame) -> DataFrame:
     """`sizes` (pattern, n, seeds) with the least and the most confidence that the rounds can give.
 
-    No instance scores more than the best pattern of the round before.
+    No instance scores more than the best pattern of the round before.  Patterns
+    with seeds alone have no instance to lend their confidence to, and are left
+    out of that: among many texts there is always one with several seeds.
     """
     most = lambda ceiling: (F.col("seeds") + (F.col("n") - F.col("seeds")) * F.lit(ceiling)) / (F.col("n") + DOUBT)
-    ceiling = 0.0
+    lending, ceiling = sizes.where("n > seeds"), 0.0
     for _ in range(ROUNDS - 1):
-        ceiling = max(ceiling, sizes.agg(F.max(most(ceiling))).first()[0] or 0.0)
+        ceiling = max(ceiling, lending.agg(F.max(most(ceiling))).first()[0] or 0.0)
     return sizes.select("pattern", "seeds", most(0.0).alias("least"), most(ceiling).alias("most"))
 
 

@@ -280,6 +280,14 @@ def test_bounds_on_contexts_decide_as_the_whole_graph_does(spark, monkeypatch):
             assert personal_data.trusted_patterns(docs).collect() == short
 
 
+def test_contexts_with_known_identifiers_alone_leave_nothing_open(spark, monkeypatch):
+    # Made-up personal data.
+    texts = [f"reach me r{i}@mail.example.com" for i in range(20)]
+    texts += [f"and the a{i}@mail.example.com" for i in range(5)] + [f"and the {word}" for word in WORDS]
+    monkeypatch.setattr(personal_data, "_scores", None)  # no need for the whole graph
+    assert personal_data.trusted_patterns(documents(spark, texts)).count() == 1
+
+
 def test_near_copies_without_or_with_the_same_id_leave_one_row(spark):
     copies = [prose(1, 200) + f" end{i}" for i in range(4)]
     rows = [(None, copies[0]), (None, copies[1]), (7, copies[2]), (7, copies[3]), (7, prose(2, 200)), (None, prose(3, 200)), (None, None), (None, None)]
