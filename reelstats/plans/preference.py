@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.plans.deliveries import merge_current
 from reelstats.plans.relations import MIN_MOVIE_SUPPORT
 from reelstats.tables import RatingTables, reads_tables
+from reelstats.workspace import new_output_dir
 
 #: How far a score may be from the exact solution.
 ACCURACY = 1e-5
+#: Parts into which the ratings are dealt by user.
+PARTS = 64
+
+
+def _by_user(pairs: DataFrame) -> DataFrame:
+    """`pairs`, stored so that sums per user and joins on the user need no shuffle."""
+    name = f"current_ratings_{uuid.uuid4().hex}"
+    dealt = pairs.repartition(PARTS, "user_id").write.bucketBy(PARTS, "user_id").sortBy("user_id")
+    dealt.option("path", new_output_dir(pairs.sparkSession, "current-ratings")).saveAsTable(name)
+    return pairs.sparkSession.table(name)
 
 
 def _product(pairs: DataFrame, vector: DataFrame, pull: float) -> DataFrame:
@@ -18,8 +31,9 @@ def _product(pairs: DataFrame, vector: DataFrame, pull: float) -> DataFrame:
 
     Comparisons of a user's n movies, each weighing 1/n, add up to the
     differences between the movies and the user's mean, so no pair is formed.
+    `vector` has two numbers for each movie and goes to the ratings, which stay where they are.
     """
-    known = pairs.join(vector.select("movie_id", "direction"), "movie_id")
+    known = pairs.join(F.broadcast(vector.select("movie_id", "direction")), "movie_id")
     means = known.groupBy("user_id").agg(F.avg("direction").alias("user_mean"))
     drawn = pairs.join(means, "user_id").groupBy("movie_id").agg(F.sum("user_mean").alias("drawn"))
     return vector.join(drawn, "movie_id").withColumn("product", (F.col("raters") + pull) * F.col("direction") - F.col("drawn"))
@@ -36,7 +50,7 @@ def preference_ranking(t: RatingTables, pull: float = MIN_MOVIE_SUPPORT) -> Data
     steps need one sum per user and one per movie.  The remaining error of the
     equations, divided by `pull`, bounds that of the scores.
     """
-    pairs = merge_current(None, t.ratings).select("user_id", "movie_id", "rating").checkpoint()
+    pairs = _by_user(merge_current(None, t.ratings).select("user_id", "movie_id", "rating"))
     levels = pairs.groupBy("user_id", "rating").agg(F.count(F.lit(1)).alias("n"))
     own = Window.partitionBy("user_id")
     below = F.sum("n").over(own.orderBy("rating"))
