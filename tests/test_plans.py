@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from reelstats.plans import activity, contrasts, rankings, shares
+from reelstats.plans import activity, contrasts, rankings, relations, shares
 from reelstats.tables import RatingTables
 
 
@@ -52,6 +52,11 @@ def test_no_python_in_the_plan(tables, query):
         assert marker not in text
 
 
+@pytest.mark.parametrize("query", [shares.vote_share_gender_age, activity.rating_histogram_by_segment, relations.ratings_users])
+def test_ratings_are_not_sorted_to_find_their_raters(tables, query):
+    assert "ShuffledHashJoin" in plan_text(query(tables))
+
+
 def test_top_k_is_limited_per_group_before_the_shuffle(tables):
     text = plan_text(rankings.top10_movies_by_occupation(tables))
     assert "WindowGroupLimit" in text
