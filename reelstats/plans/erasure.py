@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.tables import read_table
-from reelstats.workspace import new_output_dir
+from reelstats.workspace import new_output_dir, stored
 
 #: The tables that hold users' data, and what their rows are called in a receipt.
 COUNTED = {"ratings": "rating_rows", "rating_events": "event_rows", "rating_lines": "line_rows"}
@@ -39,7 +39,7 @@ def erase_users(tables: dict[str, DataFrame], closed: DataFrame, out_dir: str) -
     touched: whoever owns them puts the written ones in their place.
     """
     spark = closed.sparkSession
-    gone = closed.select(F.col("user_id").alias("_gone")).checkpoint()
+    gone = stored(closed.select(F.col("user_id").alias("_gone")), "closed-accounts")
     receipts = [gone.select(F.col("_gone").alias("user_id"), *(F.lit(0).cast("long").alias(name) for name in COUNTED.values()))]
     for name in TABLES:
         path, table = f"{out_dir}/{name}.parquet", tables[name]
