@@ -12,6 +12,8 @@ from reelstats.tables import RatingTables, reads_tables
 SECONDS_PER_DAY = 86_400
 #: A pause longer than this ends a sitting.
 SESSION_GAP_SECONDS = 30 * 60
+#: Rating rows that one task puts in order, give or take a user.
+ROWS_PER_TASK = 1_000_000
 #: Ratings on each side of a change point, at least.
 MIN_SIDE = 5
 #: How many times the variance of the ratings a change must explain.
@@ -54,10 +56,11 @@ def rating_sessions(t: RatingTables, gap_seconds: int = SESSION_GAP_SECONDS) ->
     """Sittings in which a user rates with pauses of at most `gap_seconds`.
 
     Repeated rows count once; rows without a user or time are ignored.  All
-    steps need a user's rows together, so these are shuffled once.
+    steps need a user's rows together, so these are shuffled once, into as many
+    parts as keep a task's share of the rows the same in larger tables.
     """
     known = t.ratings.where(F.col("user_id").isNotNull() & F.col("rated_at").isNotNull())
-    rows = known.repartition("user_id").distinct()
+    rows = known.repartition(t.ratings.count() // ROWS_PER_TASK + 1, "user_id").distinct()
     in_order = Window.partitionBy("user_id").orderBy("rated_at")
     starts = F.coalesce(F.col("rated_at") - F.lag("rated_at").over(in_order) > gap_seconds, F.lit(True))
     session = F.count_if("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
-from reelstats.plans import activity, contrasts, rankings, relations, shares
+from reelstats.plans import activity, contrasts, history, rankings, relations, shares
 from reelstats.tables import RatingTables
 
 
@@ -57,6 +58,11 @@ def test_ratings_are_not_sorted_to_find_their_raters(tables, query):
     assert "ShuffledHashJoin" in plan_text(query(tables))
 
 
+def test_sittings_are_split_further_in_larger_tables(tables, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", tables.ratings.count() // 30)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, 3[01]\)", plan_text(history.rating_sessions(tables)))
+
+
 def test_top_k_is_limited_per_group_before_the_shuffle(tables):
     text = plan_text(rankings.top10_movies_by_occupation(tables))
     assert "WindowGroupLimit" in text
