@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from reelstats.plans import activity, contrasts, history, rankings, relations, shares
+from reelstats.plans import activity, contrasts, coordinated, history, preference, rankings, relations, shares
 from reelstats.tables import RatingTables
 
 
@@ -96,3 +96,16 @@ def test_per_pair_groupings_are_combined_before_each_shuffle(tables, query):
 def test_divisive_movies_is_a_bounded_sort_over_movie_sums(tables):
     text = plan_text(activity.most_divisive_movies(tables))
     assert "TakeOrderedAndProject" in text and "partial_sum" in text
+
+
+def test_sums_per_user_of_stored_ratings_need_no_shuffle(tables):
+    pairs = preference._by_user(tables.ratings.select("user_id", "movie_id", "rating"))
+    assert "Exchange" not in plan_text(pairs.groupBy("user_id").count())
+
+
+def test_each_step_towards_the_densest_group_reads_fewer_pairs(spark, monkeypatch):
+    rows = [(u, u % 50, 1.0) for u in range(200)] + [(u, m, 1.0) for u in range(900, 910) for m in range(700, 710)]
+    read, inside = [], coordinated._inside
+    monkeypatch.setattr(coordinated, "_inside", lambda pairs, members: read.append(pairs.count()) or inside(pairs, members))
+    coordinated.densest_members(spark.createDataFrame(rows, "user_id long, movie_id long, weight double"))
+    assert read[:2] == [300, 100]
