@@ -58,6 +58,14 @@ def test_ratings_are_not_sorted_to_find_their_raters(tables, query):
     assert "ShuffledHashJoin" in plan_text(query(tables))
 
 
+@pytest.mark.parametrize("query", [shares.vote_share_gender_age, activity.rating_histogram_by_segment, relations.ratings_users])
+def test_raters_are_joined_in_more_parts_in_larger_tables(tables, monkeypatch, query):
+    monkeypatch.setattr(relations, "ROWS_PER_TASK", tables.ratings.count() // 300)
+    text = plan_text(query(tables))
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+L, 30[01]\)", text)) >= 2
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, 8\)", text)
+
+
 def test_sittings_are_split_further_in_larger_tables(tables, monkeypatch):
     monkeypatch.setattr(history, "ROWS_PER_TASK", tables.ratings.count() // 30)
     assert re.search(r"hashpartitioning\(user_id#\d+L, 3[01]\)", plan_text(history.rating_sessions(tables)))
