@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from reelstats.streaming.publish import run_until_caught_up
 from reelstats.tables import RATINGS_SCHEMA, RatingTables
-from reelstats.versions import all_batches, merge_into, write_version
+from reelstats.versions import all_batches, current_snapshot, merge_into, write_version
 
 USUAL_DAYS = 28
 LEAST = 5
 TIMES_USUAL = 3.0
-#: How far behind the newest rating a repeated row may arrive and still be told as one.
-REPEATED_WITHIN = "1 hour"
+#: How many seconds behind the newest rating a repeated row may arrive and still be told as one.
+REPEATED_WITHIN = 3_600
 ALERTS = "movie_id long, day date, raised_at timestamp, usual_per_day double"
 _DAY, _MINUTE = 86_400, 60
 
@@ -47,6 +47,26 @@ def _merge_days(usual_days: int):
     return merge
 
 
+def _only_new(batch: DataFrame, recent_dir: str, batch_id: int) -> DataFrame:
+    """The different rows of a batch that no earlier one brought.
+
+    Rows arrive in order of time, so only the newest ones can come again.
+    These are stored with each batch, and older rows of later batches are
+    left out.  The rest of a delivery needs no state.
+    """
+    columns, at = RATINGS_SCHEMA.names, F.unix_micros("ingested_at")
+    recent = current_snapshot(batch.sparkSession, recent_dir, batch_id)
+    rows = batch.select(*columns, F.lit(False).alias("seen"))
+    if recent is not None:
+        start = recent.agg(F.max(at)).first()[0] - REPEATED_WITHIN * 1_000_000
+        rows = rows.where(at >= start).unionByName(recent.select(*columns, F.lit(True).alias("seen")))
+    newest = rows.agg(F.max(at)).first()[0]
+    if newest is not None:
+        last = rows.where(at >= newest - REPEATED_WITHIN * 1_000_000).select(*columns).distinct()
+        write_version(last, recent_dir, batch_id)
+    return rows.groupBy(*columns).agg(F.bool_or("seen").alias("seen")).where("not seen").drop("seen")
+
+
 def _reached(counts: DataFrame, keys: list[str], at: str, place: str) -> DataFrame:
     """Per group, the first row in order of `at` by which `counts.n` adds up to `place`, which is left as what that row must give."""
     so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy(at))
@@ -73,13 +93,12 @@ def rating_bursts_stream(
     """
     seconds = F.unix_seconds("ingested_at")
     known = stream.where(F.col("movie_id").isNotNull() & F.col("ingested_at").isNotNull())
-    once = known.withWatermark("ingested_at", REPEATED_WITHIN).dropDuplicates(RATINGS_SCHEMA.names)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         day, minute = F.floor(seconds / _DAY).cast("int"), F.floor(seconds / _MINUTE)
-        arrived = batch.groupBy("movie_id", "ingested_at").agg(F.count(F.lit(1)).alias("n"))
+        arrived = _only_new(batch, f"{out_dir}/recent", batch_id).groupBy("movie_id", "ingested_at").agg(F.count(F.lit(1)).alias("n"))
         arrived = arrived.select("movie_id", day.alias("day"), minute.alias("minute"), "ingested_at", "n").persist()
-        if arrived.isEmpty():  # Spark ends a run with a batch that only clears old state
+        if arrived.isEmpty():
             arrived.unpersist()
             return
         news = arrived.groupBy("movie_id", "day").agg(F.sum("n").alias("new"))
@@ -99,6 +118,6 @@ def rating_bursts_stream(
         write_version(alerts, f"{out_dir}/alerts", batch_id)
         arrived.unpersist()
 
-    run_until_caught_up(once, publish, checkpoint_dir, "append")
+    run_until_caught_up(known, publish, checkpoint_dir, "append")
     alerts = all_batches(t.spark, f"{out_dir}/alerts")
     return t.spark.createDataFrame([], ALERTS) if alerts is None else alerts

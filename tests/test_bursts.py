@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 import random
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 
 from reelstats.streaming.bursts import rating_bursts_stream
 from reelstats.streaming.sources import read_ratings_stream
+from reelstats.versions import current_snapshot
 from tests.tables import make_tables, ratings_df
 
 START = datetime.datetime(2003, 1, 1)
@@ -52,3 +54,14 @@ def test_alerts_do_not_depend_on_batches_or_stops(spark, scratch, cuts):
     found = [(r.movie_id, r.day, r.raised_at, round(r.usual_per_day, 9)) for r in alerts.collect()]
     assert len(found) == len(set(found)) >= 4
     assert set(found) == plain_alerts(rows)
+
+
+def test_only_the_newest_rows_of_a_delivery_are_kept_to_tell_repeats(spark, scratch):
+    rows, tables = made_up_ratings(), make_tables(spark)
+    ratings_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing/delivery=0")
+    stream = read_ratings_stream(spark, f"{scratch}/landing", files_per_batch=1)
+    rating_bursts_stream(stream, tables, f"{scratch}/out", f"{scratch}/checkpoint")
+    newest = max(row[4] for row in rows if row[1] is not None)
+    last = {row for row in rows if row[1] is not None and row[4] >= newest - datetime.timedelta(hours=1)}
+    assert {tuple(row) for row in current_snapshot(spark, f"{scratch}/out/recent").collect()} == last
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
