@@ -12,8 +12,8 @@ least `PERCENT` hundredths of the union, and groups are what links connect.
    share a rare difference from the core (see `around_cores`).  So a large
    family takes linear work, whether its members are just above or just below
    the threshold.
-4. Buckets of equal members are taken once.  A bucket that is still large is
-   cut into blocks, which are pieces of work of bounded size, so no bucket is
+4. Buckets of equal members are taken once.  A bucket of more than two blocks is
+   cut into them, which are pieces of work of bounded size, so no bucket is
    capped or held by one task.  Only documents outside the group of the
    bucket's first one are compared with those of all other blocks.
 5. Each piece compares the full sets of its documents and returns the links
@@ -47,6 +47,8 @@ BANDS = 16
 ROWS = 4
 #: Documents of a bucket that are compared with each other, or with as many others, in one piece of work.
 BLOCK = 256
+#: Links that one task writes while groups are formed.
+LINKS_PER_FILE = 250_000
 #: Columns of the shared-shingle matrix that are held at a time.
 _COLUMNS = 8192
 
@@ -229,7 +231,7 @@ def near_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) ->
         members.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(mark).alias("mark"))
         .where("n > 1")
         .groupBy("n", "first", "mark").agg(F.min("key").alias("key"))
-        .select("key", "first", _blocks(F.col("n")).alias("blocks"))
+        .select("key", "first", F.when(F.col("n") > 2 * BLOCK, _blocks(F.col("n"))).otherwise(1).alias("blocks"))
     )
     buckets = stored(buckets, "near-buckets")
     block = F.pmod(F.xxhash64("doc_id", "key"), F.col("blocks")).cast("int")
@@ -241,17 +243,23 @@ def near_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) ->
     links = _links(docs, inside.select("doc_id", F.xxhash64("key", "block").alias("piece")), width, percent)
     groups = stored(connected(links), "near-first-groups")
 
-    # Documents that are not in the first one's group by now meet all others of their bucket.
+    # Documents that are not in the first one's group by now meet all others of their bucket: each other, and those inside.
     group_of = lambda column: groups.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
     apart = F.coalesce("doc_id_group", "doc_id") != F.coalesce("first_group", "first")
-    rest = placed.where("blocks > 1").join(group_of("doc_id"), "doc_id", "left").join(group_of("first"), "first", "left").where(apart)
-    rest = stored(rest.select("doc_id", "key", "blocks"), "near-rest")
-    sizes = stored(rest.groupBy("key").agg(_blocks(F.count("*")).alias("rest_blocks")), "near-rest-sizes")
-    own = F.pmod(F.xxhash64("doc_id", "key"), F.col("rest_blocks")).cast("int").alias("rest_block")
-    across = rest.join(sizes, "key").select("doc_id", "key", own, _each("blocks").alias("block")).unionByName(
-        placed.join(sizes, "key").select("doc_id", "key", _each("rest_blocks").alias("rest_block"), "block")
+    rest = placed.where("blocks > 1").join(group_of("doc_id"), "doc_id", "left").join(group_of("first"), "first", "left")
+    rest = stored(rest.select("doc_id", "key", apart.alias("apart")), "near-rest")
+    sizes = rest.groupBy("key").agg(_blocks(F.count_if("apart")).alias("apart_blocks"), _blocks(F.count_if(~F.col("apart"))).alias("inside_blocks"))
+    rest = rest.join(stored(sizes.where("apart_blocks > 0"), "near-rest-sizes"), "key")
+    own = F.pmod(F.xxhash64("doc_id", "key"), F.when(F.col("apart"), F.col("apart_blocks")).otherwise(F.col("inside_blocks"))).cast("int")
+    rest = rest.withColumn("own", own)
+    each_other = rest.where("apart").select("doc_id", "key", "apart_blocks", "own", _each("apart_blocks").alias("other")).where("own <> other or apart_blocks = 1")
+    with_inside = rest.where("inside_blocks > 0")
+    across = (
+        each_other.select("doc_id", "key", F.lit(True).alias("apart"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .unionByName(with_inside.where("apart").select("doc_id", "key", F.lit(False).alias("apart"), F.col("own").alias("i"), _each("inside_blocks").alias("j")))
+        .unionByName(with_inside.where("not apart").select("doc_id", "key", F.lit(False).alias("apart"), _each("apart_blocks").alias("i"), F.col("own").alias("j")))
     )
-    more = _links(docs, across.select("doc_id", F.xxhash64("key", "rest_block", "block").alias("piece")), width, percent)
+    more = _links(docs, across.select("doc_id", F.xxhash64("key", "apart", "i", "j").alias("piece")), width, percent)
     return groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more).unionByName(central)
 
 
@@ -260,24 +268,31 @@ def connected(links: DataFrame) -> DataFrame:
 
     Each round hangs a node's larger neighbours, then its smaller ones, on the
     smallest of them.  Groups shrink to stars in a number of rounds that grows
-    with the logarithm of their size.
+    with the logarithm of their size.  Links that are stars already take none.
+    A round's results are written to few files, since most sets of links are small.
     """
-    def hang(edges: DataFrame, larger: bool) -> DataFrame:
+    def hang(edges: DataFrame, larger: bool, files: int) -> DataFrame:
         ways = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
         ways = ways.unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
-        lowest = stored(ways.groupBy("node").agg(F.least("node", F.min("other")).alias("low")), "near-lowest")
+        lowest = stored(ways.groupBy("node").agg(F.least("node", F.min("other")).alias("low")).repartition(files), "near-lowest")
         side = F.col("other") > F.col("node") if larger else F.col("other") < F.col("node")
         moved = ways.where(side).join(lowest, "node").select(F.col("low").alias("a"), F.col("other").alias("b"))
         if not larger:
             moved = moved.unionByName(lowest.select(F.col("low").alias("a"), F.col("node").alias("b")))
-        return stored(moved.where("a <> b").distinct(), "near-stars")
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    edges, before = links, None
-    while (now := state(edges)) != before:
-        edges, before = hang(hang(edges, larger=True), larger=False), now
+        return stored(moved.where("a <> b").distinct().repartition(files), "near-stars")
+
+    def state(edges: DataFrame) -> tuple[int, int]:
+        """The number of links, and of nodes that keep them from being stars around their smallest nodes."""
+        ends = edges.select(F.col("b").alias("node"), F.lit(1).alias("below"), (F.col("a") >= F.col("b")).alias("centre"))
+        ends = ends.unionByName(edges.select(F.col("a").alias("node"), F.lit(0).alias("below"), F.lit(True).alias("centre")))
+        nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.bool_or("centre").alias("centre"))
+        astray = (F.col("below") > 1) | (F.col("below") == 1) & F.col("centre")
+        return tuple(nodes.agg(F.coalesce(F.sum("below"), F.lit(0)), F.count_if(astray)).first())
+
+    edges, cores = links, links.sparkSession.sparkContext.defaultParallelism
+    while (now := state(edges))[1]:
+        files = max(cores, now[0] // LINKS_PER_FILE)
+        edges = hang(hang(edges, True, files), False, files)
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
 

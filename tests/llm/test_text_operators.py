@@ -129,6 +129,16 @@ def test_links_of_a_long_chain_become_one_component(spark):
     assert {r.component for r in near_duplicates.connected(chain).collect()} == {0}
 
 
+def test_links_that_are_stars_already_are_not_joined_again(spark, monkeypatch):
+    written, keep = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: written.append(name) or keep(df, name))
+    stars = spark.createDataFrame([(1, 5), (1, 9), (2, 7)], "a long, b long")
+    assert sorted(map(tuple, near_duplicates.connected(stars).collect())) == [(5, 1), (7, 2), (9, 1)]
+    assert not written
+    for links in ([(1, 5), (5, 9)], [(1, 9), (5, 9)], [(5, 1), (1, 9)]):
+        assert sorted(map(tuple, near_duplicates.connected(spark.createDataFrame(links, "a long, b long")).collect())) == [(5, 1), (9, 1)]
+
+
 def test_mix_meets_its_targets(spark):
     sizes = random.Random(3)
     rows = [(i, prose(i, sizes.randint(1, 60)), "a" if i % 3 else f"s{i % 7}", 0, "own", "own") for i in range(900)]
