@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelstats.plans import audience, history, relations, weighting
-from reelstats.plans.similar_titles import similar_titles
+from reelstats.plans.similar_titles import _candidates, similar_titles
 from reelstats.tables import REGISTRATIONS_SCHEMA, RatingTables
 from tests.tables import BASE_TIME, make_tables, user
 
@@ -110,3 +111,14 @@ def test_similar_titles_ignore_word_order_and_years(spark):
     assert (row.name_1, row.name_2, row.movies_1, row.movies_2) == ("harbor bridge, the", "the harbor bridge", 1, 2)
     with pytest.raises(ValueError):
         similar_titles(make_tables(spark), 0.5)
+
+
+def test_few_titles_are_compared_besides_similar_ones(spark):
+    words = ["harbor", "bridge", "silent", "river", "golden", "city", "winter", "road", "paper", "moon"]
+    names = [" ".join(w) for w in itertools.permutations(words, 3) if w[0] < w[2]]
+    pieces = {i: {f" {w} "[at : at + 2] for w in name.split() for at in range(len(w) + 1)} for i, name in enumerate(names)}
+    similar = {(i, j) for i, j in itertools.combinations(pieces, 2) if len(pieces[i] & pieces[j]) >= 0.6 * len(pieces[i] | pieces[j])}
+    rows = spark.createDataFrame([(i, sorted(p)) for i, p in pieces.items()], "id long, pieces array<string>")
+    compared = [tuple(sorted(row)) for row in _candidates(rows, 0.6).collect()]
+    assert similar <= set(compared)
+    assert len(set(compared)) == len(compared) <= 1.5 * len(similar)
