@@ -10,6 +10,11 @@ newest version holds.  Tables that are merged by key (`merge_into`,
 `merged_table`) are dealt into parts by a hash of the key.  Their versions hold
 only the parts that a delivery touches, and each part is read from the newest
 version that has it.
+
+Tables that take many small deliveries (`add_delivery`, `delivered_table`) store
+each delivery by itself and merge them when the table is read.  Every
+`DELIVERIES_PER_MERGE`th version holds the whole table, so a reader never
+merges more than that many.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from pyspark.sql import types as T
 #: Parts of a merged table, unless told otherwise.  A table keeps the number that it began with.
 PARTS = 64
 _PART = "_part"
+#: Deliveries after which a table that stores them one by one is written anew as a whole.
+DELIVERIES_PER_MERGE = 8
 
 
 class _Folder:
@@ -117,3 +124,27 @@ def merge_into(
     dealt = merged.withColumn(_PART, part).hint("rebalance", _PART)
     write_version(dealt, table_dir, number, _PART)
     return merged_table(spark, table_dir, schema, number + 1)
+
+
+def delivered_table(
+    spark: SparkSession, table_dir: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """The table that `add_delivery` keeps, as it stands (before version `before` if given)."""
+    paths = []
+    for number, path in _versions(spark, table_dir, before):
+        paths.append(f"{table_dir}/{path}")
+        if (number + 1) % DELIVERIES_PER_MERGE == 0:
+            break
+    return merge(None, spark.read.schema(schema).parquet(*paths)) if paths else spark.createDataFrame([], schema)
+
+
+def add_delivery(table_dir: str, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], number: int) -> None:
+    """Upsert a delivery into the table at `table_dir` as version `number`.
+
+    `merge` works as for `merge_into`, and merging its results again must change
+    nothing.  Most deliveries cost only their own size, however large the table is.
+    """
+    merged = merge(None, batch)
+    if (number + 1) % DELIVERIES_PER_MERGE == 0:
+        merged = merge(delivered_table(batch.sparkSession, table_dir, merge, merged.schema, number), batch)
+    write_version(merged, table_dir, number)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelstats import versions
 from reelstats.__main__ import main
 from reelstats.plans import quality, rankings
 from reelstats.streaming import queries
@@ -66,6 +67,20 @@ def test_latest_upsert_equals_batch_merge(spark, tables, scratch):
     assert normalised(result.collect()) == normalised(quality.latest_ratings(tables.ratings).collect())
 
 
+def test_upserted_deliveries_cost_their_own_size_and_are_merged_in_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "DELIVERIES_PER_MERGE", 3)
+    rows = lambda i: ratings_df(spark, [(u, 1, 1 + i, 100 + i, BASE_TIME) for u in range(10 * i, 10 * i + 20)])
+    delivered = rows(0).limit(0)
+    for i in range(5):
+        delivered = delivered.unionByName(rows(i))
+        for _ in range(2):  # the second time stands for a batch that is run again
+            versions.add_delivery(scratch, rows(i), quality.merge_latest, i)
+        expected = quality.latest_ratings(delivered)
+        table = versions.delivered_table(spark, scratch, quality.merge_latest, expected.schema)
+        assert normalised(table.collect()) == normalised(expected.collect())
+    assert [spark.read.parquet(f"{scratch}/batch={i}/try=0").count() for i in range(5)] == [20, 20, 40, 20, 20]
+
+
 def test_daily_counts_include_late_rows(spark, tables, scratch):
     result = run_in_two_halves(spark, tables, scratch, queries.daily_rating_counts_stream)
     rated = tables.ratings.where(F.col("rated_at").isNotNull())
