@@ -66,6 +66,16 @@ def test_raters_are_joined_in_more_parts_in_larger_tables(tables, monkeypatch, q
     assert not re.search(r"hashpartitioning\(user_id#\d+L, 8\)", text)
 
 
+@pytest.mark.parametrize("query", [shares.vote_share_gender_age, activity.rating_histogram_by_segment])
+def test_segments_of_movies_are_counted_in_more_parts_in_larger_tables(tables, monkeypatch, query):
+    monkeypatch.setattr(relations, "ROWS_PER_TASK", tables.ratings.count() // 300)
+    assert not re.search(r"hashpartitioning\([^)]*movie_id#\d+L[^)]*, 8\)", plan_text(query(tables)))
+
+
+def test_ratings_are_not_sorted_to_find_supported_movies(tables):
+    assert "ShuffledHashJoin" in plan_text(relations.ratings_supported(tables))
+
+
 def test_sittings_are_split_further_in_larger_tables(tables, monkeypatch):
     monkeypatch.setattr(history, "ROWS_PER_TASK", tables.ratings.count() // 30)
     assert re.search(r"hashpartitioning\(user_id#\d+L, 3[01]\)", plan_text(history.rating_sessions(tables)))
