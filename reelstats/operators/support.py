@@ -30,7 +30,9 @@ def keep_supported(df: DataFrame, supported: DataFrame, key: str) -> DataFrame:
     rows are never duplicated.  An inner join rather than a left semi join
     keeps the filter where it is written: Catalyst moves semi joins below
     aggregates, which would undo filtering pre-aggregated statistics and
-    shuffle the raw rows on the (skewed) key instead.
+    shuffle the raw rows on the (skewed) key instead.  Keys are looked up by
+    hash, so the far more numerous rows needn't be sorted.
     """
+    supported = supported.hint("shuffle_hash")
     joined = df.join(supported, df[key].eqNullSafe(supported[SUPPORT_KEY]), "inner")
     return joined.drop(SUPPORT_KEY)

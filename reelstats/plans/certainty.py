@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.plans.relations import MIN_GROUP_SUPPORT, ratings_users
+from reelstats.plans.relations import MIN_GROUP_SUPPORT, dealt_by_segment, rating_parts, ratings_users
 from reelstats.tables import RatingTables, reads_tables
 
 #: Times that a ranking is repeated; probabilities are then off by 0.016 on average at most.
@@ -148,7 +148,9 @@ def audience_gap_tests(t: RatingTables, least: int = MIN_GROUP_SUPPORT) -> DataF
     marked `significant`, about one in twenty may be due to chance.
     """
     rating = F.col("rating").cast("double")
-    segments = ratings_users(t).where("rating is not null").groupBy("movie_id", "gender", "age", "occupation").agg(
+    keys = ["gender", "age", "occupation"]
+    rated = ratings_users(t).where("rating is not null").select("movie_id", *keys, "rating")
+    segments = dealt_by_segment(rated, keys, rating_parts(t)).groupBy("movie_id", *keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares")
     )
     segments = segments.join(t.movies.select("movie_id"), "movie_id")
