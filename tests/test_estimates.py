@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelstats.plans import approx, prediction
@@ -77,6 +78,15 @@ def test_factor_model_takes_ids_beyond_32_bits(spark):
     assert scored and all(1 <= row.prediction <= 5 and row.user_id >= 2**40 for row in scored)
 
 
+def test_user_factors_are_sent_to_few_item_blocks(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(prediction, "ALS", lambda **options: made.append(options) or ALS(**options))
+    rows = [(u, m, 1 + (u + m) % 5, 1_000 + 20 * m + u) for u in range(20) for m in range(10)]
+    rated = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
+    assert prediction.train_and_score(rated, rank=2, max_iter=1).count() > 0
+    assert 1 < made[0]["numItemBlocks"] <= made[0]["numUserBlocks"] / 4
+
+
 def test_numbered_rows_have_no_gaps(spark):
     ids = spark.range(0, 1000, numPartitions=7).where("id % 3 = 0 OR id > 900")
     numbers = sorted(row.n for row in prediction.numbered(ids, "n").collect())

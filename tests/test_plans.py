@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from reelstats.plans import activity, contrasts, coordinated, history, preference, rankings, relations, shares
+from reelstats.plans import activity, contrasts, coordinated, history, prediction, preference, rankings, relations, shares
 from reelstats.tables import RatingTables
 
 
@@ -127,3 +127,9 @@ def test_each_step_towards_the_densest_group_reads_fewer_pairs(spark, monkeypatc
     monkeypatch.setattr(coordinated, "_inside", lambda pairs, members: read.append(pairs.count()) or inside(pairs, members))
     coordinated.densest_members(spark.createDataFrame(rows, "user_id long, movie_id long, weight double"))
     assert read[:2] == [300, 100]
+
+
+def test_training_ratings_are_dealt_by_user_alone(tables):
+    text = plan_text(prediction.training_ratings(tables.ratings, tables.users, tables.movies))
+    assert "hashpartitioning(user_id#" in text
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, movie_id#", text)
